@@ -97,3 +97,16 @@ def charge_category(c: str | Column = "CHARGE") -> Column:
                   F.lit("INSURANCE"))
             .when(text.contains("LICENSE"), F.lit("LICENSE"))
             .otherwise(F.lit("OTHER")))
+
+
+def utc_date(df_schema_type: str, c: str | Column) -> Column:
+    """Calendar date in UTC of a timestamp column, whatever the session time zone.
+
+    A ``timestamp_ntz`` value already is a UTC wall-clock time; a
+    ``timestamp`` (an instant) is turned into days since the epoch instead of
+    going through the session time zone.
+    """
+    col = _col(c)
+    if df_schema_type == "timestamp_ntz":
+        return F.to_date(col)
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))

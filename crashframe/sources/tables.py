@@ -40,9 +40,10 @@ def bind_by_name(df: DataFrame, table: str) -> DataFrame:
     out = []
     for field in df.schema.fields:
         want = types.get(field.name)
-        if want is None or field.dataType.simpleString() == want:
+        have = field.dataType.simpleString()
+        if want is None or have == want or (want == "timestamp" and have == "timestamp_ntz"):
             out.append(F.col(field.name))
-        elif field.dataType.simpleString() == "string":
+        elif have == "string":
             out.append(F.col(field.name).try_cast(want).alias(field.name))
         else:
             out.append(F.col(field.name).cast(want).alias(field.name))
