@@ -9,260 +9,274 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashframe.plans import aggregates, analyses, profiles, quality, rates, relations
-from crashframe.sources.tables import load_crash_tables
+from crashframe.plans import aggregates, analyses, batch, profiles, quality, rates, relations
+from crashframe.session import new_work_dir
+from crashframe.sources import validate
+from crashframe.sources.tables import load_crash_tables as bind_tables
 
 
 def multi_male_fatality_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes in which more than two male persons were killed."""
-    return analyses.multi_male_fatality_crashes(load_crash_tables(spark, data_dir))
+    return analyses.multi_male_fatality_crashes(bind_tables(spark, data_dir))
 
 
 def two_wheeler_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct two-wheeler vehicles among crash units."""
-    return analyses.two_wheeler_count(load_crash_tables(spark, data_dir))
+    return analyses.two_wheeler_count(bind_tables(spark, data_dir))
 
 
 def top_makes_driver_death_no_airbag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five makes of cars whose driver died while the airbag did not deploy."""
-    return analyses.top_makes_driver_death_no_airbag(load_crash_tables(spark, data_dir))
+    return analyses.top_makes_driver_death_no_airbag(bind_tables(spark, data_dir))
 
 
 def licensed_hit_and_run_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct hit-and-run vehicles whose driver holds a licence class."""
-    return analyses.licensed_hit_and_run_count(load_crash_tables(spark, data_dir))
+    return analyses.licensed_hit_and_run_count(bind_tables(spark, data_dir))
 
 
 def top_state_without_females(spark: SparkSession, data_dir: str) -> DataFrame:
     """State with the most crashes that have persons but no female person."""
-    return analyses.top_state_without_females(load_crash_tables(spark, data_dir))
+    return analyses.top_state_without_females(bind_tables(spark, data_dir))
 
 
 def makes_ranked_by_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Makes ranked third to fifth by injuries plus deaths."""
-    return analyses.makes_ranked_by_casualties(load_crash_tables(spark, data_dir))
+    return analyses.makes_ranked_by_casualties(bind_tables(spark, data_dir))
 
 
 def top_ethnicity_by_body_style(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent ethnicity for each body style."""
-    return analyses.top_ethnicity_by_body_style(load_crash_tables(spark, data_dir))
+    return analyses.top_ethnicity_by_body_style(bind_tables(spark, data_dir))
 
 
 def top_alcohol_zip_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five driver ZIP codes in alcohol-related car crashes."""
-    return analyses.top_alcohol_zip_codes(load_crash_tables(spark, data_dir))
+    return analyses.top_alcohol_zip_codes(bind_tables(spark, data_dir))
 
 
 def severe_insured_no_property_damage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes with a badly damaged insured car and no property damage."""
-    return analyses.severe_insured_no_property_damage(load_crash_tables(spark, data_dir))
+    return analyses.severe_insured_no_property_damage(bind_tables(spark, data_dir))
 
 
 def top_speeding_makes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five makes of speeding-charged units with licensed drivers."""
-    return analyses.top_speeding_makes(load_crash_tables(spark, data_dir))
+    return analyses.top_speeding_makes(bind_tables(spark, data_dir))
 
 
 def crashes_without_female(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes that have person records, none of them female."""
-    return analyses.crashes_without_female(load_crash_tables(spark, data_dir))
+    return analyses.crashes_without_female(bind_tables(spark, data_dir))
 
 
 def distinct_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rows of units, all columns unchanged."""
-    return aggregates.distinct_units(load_crash_tables(spark, data_dir))
+    return aggregates.distinct_units(bind_tables(spark, data_dir))
 
 
 def one_row_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per unit with make, colour, state and injuries from one row."""
-    return aggregates.one_row_per_unit(load_crash_tables(spark, data_dir))
+    return aggregates.one_row_per_unit(bind_tables(spark, data_dir))
 
 
 def units_by_make_and_style(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct unit rows per make and body style."""
-    return aggregates.units_by_make_and_style(load_crash_tables(spark, data_dir))
+    return aggregates.units_by_make_and_style(bind_tables(spark, data_dir))
 
 
 def injuries_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Injuries and deaths of units per registration state."""
-    return aggregates.injuries_by_state(load_crash_tables(spark, data_dir))
+    return aggregates.injuries_by_state(bind_tables(spark, data_dir))
 
 
 def females_per_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Female person rows and all person rows per crash."""
-    return aggregates.females_per_crash(load_crash_tables(spark, data_dir))
+    return aggregates.females_per_crash(bind_tables(spark, data_dir))
 
 
 def crashes_with_many_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes with five or more distinct units."""
-    return aggregates.crashes_with_many_units(load_crash_tables(spark, data_dir))
+    return aggregates.crashes_with_many_units(bind_tables(spark, data_dir))
 
 
 def distinct_vin_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct VINs over all units."""
-    return aggregates.distinct_vin_count(load_crash_tables(spark, data_dir))
+    return aggregates.distinct_vin_count(bind_tables(spark, data_dir))
 
 
 def distinct_vins_per_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct VINs per make."""
-    return aggregates.distinct_vins_per_make(load_crash_tables(spark, data_dir))
+    return aggregates.distinct_vins_per_make(bind_tables(spark, data_dir))
 
 
 def state_death_rank_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """States numbered one to ten by unit deaths."""
-    return aggregates.state_death_rank_slice(load_crash_tables(spark, data_dir))
+    return aggregates.state_death_rank_slice(bind_tables(spark, data_dir))
 
 
 def top_make_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent make within each state."""
-    return aggregates.top_make_per_state(load_crash_tables(spark, data_dir))
+    return aggregates.top_make_per_state(bind_tables(spark, data_dir))
 
 
 def top_charge_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 most frequent exact charge texts."""
-    return aggregates.top_charge_texts(load_crash_tables(spark, data_dir))
+    return aggregates.top_charge_texts(bind_tables(spark, data_dir))
 
 
 def most_common_color(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent colour code."""
-    return aggregates.most_common_color(load_crash_tables(spark, data_dir))
+    return aggregates.most_common_color(bind_tables(spark, data_dir))
 
 
 def units_in_top_colors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit rows whose colour is among the ten with most units."""
-    return aggregates.units_in_top_colors(load_crash_tables(spark, data_dir))
+    return aggregates.units_in_top_colors(bind_tables(spark, data_dir))
 
 
 def non_numeric_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per state, leaving out integer-coded states."""
-    return aggregates.non_numeric_state_counts(load_crash_tables(spark, data_dir))
+    return aggregates.non_numeric_state_counts(bind_tables(spark, data_dir))
 
 
 def crashes_without_property_damage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes with no damages row or an explicit none."""
-    return relations.crashes_without_property_damage(load_crash_tables(spark, data_dir))
+    return relations.crashes_without_property_damage(bind_tables(spark, data_dir))
 
 
 def person_unit_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons joined to their units, with both death counts."""
-    return relations.person_unit_pairs(load_crash_tables(spark, data_dir))
+    return relations.person_unit_pairs(bind_tables(spark, data_dir))
 
 
 def units_with_damage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units with each damaged-property row of their crash."""
-    return relations.units_with_damage_rows(load_crash_tables(spark, data_dir))
+    return relations.units_with_damage_rows(bind_tables(spark, data_dir))
 
 
 def speeding_charge_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speeding charges with the persons and units of the charged unit."""
-    return relations.speeding_charge_rows(load_crash_tables(spark, data_dir))
+    return relations.speeding_charge_rows(bind_tables(spark, data_dir))
 
 
 def alcohol_factor_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit rows with alcohol as a contributing factor."""
-    return relations.alcohol_factor_units(load_crash_tables(spark, data_dir))
+    return relations.alcohol_factor_units(bind_tables(spark, data_dir))
 
 
 def crash_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per crash."""
-    return profiles.crash_summary(load_crash_tables(spark, data_dir))
+    return profiles.crash_summary(bind_tables(spark, data_dir))
 
 
 def make_safety_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per make: units, vehicles, deaths, injuries, hit-and-run and alcohol units."""
-    return profiles.make_safety_profile(load_crash_tables(spark, data_dir))
+    return profiles.make_safety_profile(bind_tables(spark, data_dir))
 
 
 def state_crash_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state: crashes, units, deaths and hit-and-run share."""
-    return profiles.state_crash_profile(load_crash_tables(spark, data_dir))
+    return profiles.state_crash_profile(bind_tables(spark, data_dir))
 
 
 def hit_and_run_rate_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each make's units flagged hit and run."""
-    return profiles.hit_and_run_rate_by_make(load_crash_tables(spark, data_dir))
+    return profiles.hit_and_run_rate_by_make(bind_tables(spark, data_dir))
 
 
 def alcohol_crash_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state, the share of alcohol-related crashes."""
-    return profiles.alcohol_crash_share_by_state(load_crash_tables(spark, data_dir))
+    return profiles.alcohol_crash_share_by_state(bind_tables(spark, data_dir))
 
 
 def uninsured_severe_damage_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per make, severely damaged units and the uninsured among them."""
-    return profiles.uninsured_severe_damage_by_make(load_crash_tables(spark, data_dir))
+    return profiles.uninsured_severe_damage_by_make(bind_tables(spark, data_dir))
 
 
 def fatal_crashes_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fatal crashes and deaths by number of units."""
-    return profiles.fatal_crashes_by_size(load_crash_tables(spark, data_dir))
+    return profiles.fatal_crashes_by_size(bind_tables(spark, data_dir))
 
 
 def licence_state_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drivers licensed in another state than their vehicle, per state pair."""
-    return profiles.licence_state_mismatch(load_crash_tables(spark, data_dir))
+    return profiles.licence_state_mismatch(bind_tables(spark, data_dir))
 
 
 def charge_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charges and charged units per offence category."""
-    return profiles.charge_category_counts(load_crash_tables(spark, data_dir))
+    return profiles.charge_category_counts(bind_tables(spark, data_dir))
 
 
 def helmet_use_motorcycle_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Motorcycle riders and deaths by helmet use."""
-    return rates.helmet_use_motorcycle_deaths(load_crash_tables(spark, data_dir))
+    return rates.helmet_use_motorcycle_deaths(bind_tables(spark, data_dir))
 
 
 def restraint_fatality_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons and deaths by restraint use."""
-    return rates.restraint_fatality_rates(load_crash_tables(spark, data_dir))
+    return rates.restraint_fatality_rates(bind_tables(spark, data_dir))
 
 
 def age_band_fatality_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons and deaths by ten-year age band."""
-    return rates.age_band_fatality_rates(load_crash_tables(spark, data_dir))
+    return rates.age_band_fatality_rates(bind_tables(spark, data_dir))
 
 
 def deaths_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths per calendar month of the time of death."""
-    return rates.deaths_by_month(load_crash_tables(spark, data_dir))
+    return rates.deaths_by_month(bind_tables(spark, data_dir))
 
 
 def licensed_driver_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drivers and charged drivers per licence type."""
-    return rates.licensed_driver_charges(load_crash_tables(spark, data_dir))
+    return rates.licensed_driver_charges(bind_tables(spark, data_dir))
 
 
 def restriction_charge_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and charged units per licence restriction."""
-    return rates.restriction_charge_rates(load_crash_tables(spark, data_dir))
+    return rates.restriction_charge_rates(bind_tables(spark, data_dir))
 
 
 def commercial_endorsement_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commercial units and deaths per endorsement."""
-    return rates.commercial_endorsement_outcomes(load_crash_tables(spark, data_dir))
+    return rates.commercial_endorsement_outcomes(bind_tables(spark, data_dir))
 
 
 def repeat_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid VINs that appear in more than one crash."""
-    return quality.repeat_vehicles(load_crash_tables(spark, data_dir))
+    return quality.repeat_vehicles(bind_tables(spark, data_dir))
 
 
 def unit_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units reported more than once with differing values."""
-    return quality.unit_version_conflicts(load_crash_tables(spark, data_dir))
+    return quality.unit_version_conflicts(bind_tables(spark, data_dir))
 
 
 def orphan_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dependent rows whose unit or crash is missing from units."""
-    return quality.orphan_child_rows(load_crash_tables(spark, data_dir))
+    return quality.orphan_child_rows(bind_tables(spark, data_dir))
 
 
 def placeholder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, placeholders, blanks and irregular text per text column."""
-    return quality.placeholder_profile(load_crash_tables(spark, data_dir))
+    return quality.placeholder_profile(bind_tables(spark, data_dir))
 
 
 def load_crash_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read and distinct rows kept per table."""
-    return quality.load_report(load_crash_tables(spark, data_dir))
+    return quality.load_report(bind_tables(spark, data_dir))
+
+
+def validate_crash_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Presence and null counts of every column the ten analyses read."""
+    return validate.validate_crash_inputs(bind_tables(spark, data_dir))
+
+
+def crash_report_batch(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Run the ten analyses once and write each result below the shared work folder."""
+    work = new_work_dir(spark, "crash-report")
+    return batch.run_crash_report(spark, bind_tables(spark, data_dir),
+                                  batch.default_outputs(f"{work}/results"), work, fmt)
