@@ -9,7 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashframe.plans import aggregates, analyses, batch, profiles, quality, rates, relations
+from crashframe.plans import (
+    aggregates,
+    analyses,
+    batch,
+    clusters,
+    estimates,
+    profiles,
+    quality,
+    rates,
+    relations,
+    risk_model,
+    versions,
+)
 from crashframe.session import new_work_dir
 from crashframe.sources import validate
 from crashframe.sources.tables import load_crash_tables as bind_tables
@@ -280,3 +292,33 @@ def crash_report_batch(spark: SparkSession, data_dir: str, fmt: str = "parquet")
     work = new_work_dir(spark, "crash-report")
     return batch.run_crash_report(spark, bind_tables(spark, data_dir),
                                   batch.default_outputs(f"{work}/results"), work, fmt)
+
+
+def approx_distinct_vins_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct vehicles per make."""
+    return estimates.approx_distinct_vins_by_make(bind_tables(spark, data_dir))
+
+
+def approx_top_makes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent makes with estimated unit counts."""
+    return estimates.approx_top_makes(bind_tables(spark, data_dir))
+
+
+def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile age per injury severity."""
+    return estimates.approx_age_quantiles(bind_tables(spark, data_dir))
+
+
+def vehicle_crash_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crash clusters linked through shared vehicles."""
+    return clusters.vehicle_crash_clusters(bind_tables(spark, data_dir))
+
+
+def fatality_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out persons scored by a learned fatality-risk model."""
+    return risk_model.fatality_risk_model(bind_tables(spark, data_dir))
+
+
+def unit_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest delivered version of every unit."""
+    return versions.unit_latest_version(bind_tables(spark, data_dir))
