@@ -61,3 +61,15 @@ def run_crash_report(spark: SparkSession, tables: CrashTables, outputs: Mapping[
 def default_outputs(root: str) -> dict[str, str]:
     """One output folder per analysis below ``root``, named after it."""
     return {a: f"{root.rstrip('/')}/{a}" for a in STANDARD_ANALYSES}
+
+
+def _analysis_sql():
+    from crashframe.plans import analyses
+
+    return {a: getattr(analyses, f"{a.upper()}_SQL") for a in STANDARD_ANALYSES}
+
+
+# Rows each of the ten results holds, stated in SQL over the raw tables.
+CRASH_REPORT_BATCH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS analysis, (SELECT CAST(count(*) AS BIGINT) FROM ({sql}) x) AS row_count"
+    for a, sql in _analysis_sql().items())
