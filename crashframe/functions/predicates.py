@@ -18,6 +18,9 @@ from crashframe.schema import CONTRIB_FACTOR_COLUMNS, NO_DAMAGE_TEXT, SEVERE_DAM
 # letters, never I, O or Q.
 VALID_VIN_PATTERN = r"^[A-HJ-NPR-Z0-9]{17}$"
 
+# Shape of an integer literal: optional white space, optional sign, digits.
+INTEGER_SHAPE = r"^\s*[+-]?[0-9]+\s*$"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -52,11 +55,16 @@ def mentions_alcohol(columns: Iterable[str] = CONTRIB_FACTOR_COLUMNS) -> Column:
 def is_integer_literal(c: str | Column) -> Column:
     """True when the text is a 32-bit integer literal ('98', ' -7 ', '+12').
 
-    ``try_cast`` is the lenient cast: it trims surrounding white space, takes
-    an optional sign and digits only, and yields null otherwise, including for
-    decimals and values outside the int range.  Null input gives false.
+    Surrounding white space and one sign are allowed, then digits only; the
+    value must fit an int.  This is what Spark's lenient int cast accepts,
+    but the shape is tested with a regular expression first, so only
+    digit strings are ever converted (a failing cast per row is slow).
+    Null input gives false.
     """
-    return _col(c).try_cast("int").isNotNull()
+    col = _col(c)
+    shaped = col.rlike(INTEGER_SHAPE)
+    value = F.when(shaped, F.regexp_replace(col, r"\s", "").try_cast("decimal(38,0)"))
+    return F.coalesce(shaped & value.between(-2147483648, 2147483647), F.lit(False))
 
 
 def is_severe_damage(c1: str = "VEH_DMAG_SCL_1_ID", c2: str = "VEH_DMAG_SCL_2_ID") -> Column:
@@ -82,9 +90,14 @@ def is_valid_vin(c: str | Column = "VIN") -> Column:
 CHARGE_CATEGORIES = ("NONE", "SPEED", "ALCOHOL", "INSURANCE", "LICENSE", "OTHER")
 
 
+# Characters that count as white space around a value: space, tab, line
+# feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def strip_space(c: str | Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def charge_category(c: str | Column = "CHARGE") -> Column:

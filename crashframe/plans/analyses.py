@@ -298,6 +298,27 @@ WHERE (u.VEH_DMAG_SCL_1_ID IN ('DAMAGED 5', 'DAMAGED 6', 'DAMAGED 7 HIGHEST')
 """
 
 
+def _unit_choices(t: CrashTables) -> DataFrame:
+    """One row per unit: its smallest non-integer state and smallest real colour.
+
+    ``_state`` is a struct so that a null state sorts first yet a unit whose
+    states are all integer literals has no state at all.  Both top lists
+    below read this one aggregate, so Spark scans and shuffles units once
+    for them (the exchange is reused).
+    """
+    state = F.when(~is_integer_literal("VEH_LIC_STATE_ID"),
+                   F.struct(F.col("VEH_LIC_STATE_ID").alias("s")))
+    color = F.when(F.col("VEH_COLOR_ID") != "NA", F.col("VEH_COLOR_ID"))
+    return (t.raw("units").groupBy(*K)
+            .agg(F.min(state).alias("_state"), F.min(color).alias("VEH_COLOR_ID")))
+
+
+def _charge_flags(t: CrashTables) -> DataFrame:
+    """One row per charged unit, flagging whether any charge mentions SPEED."""
+    return (t.raw("charges").groupBy(*K)
+            .agg(flag_any(F.col("CHARGE").contains("SPEED")).alias("_speeding")))
+
+
 def top_charged_states(t: CrashTables, k: int = 25) -> DataFrame:
     """The ``k`` registration states with most charged units.
 
@@ -305,11 +326,10 @@ def top_charged_states(t: CrashTables, k: int = 25) -> DataFrame:
     left out (null and NA stay); each unit takes its smallest remaining state,
     null first.  Columns: VEH_LIC_STATE_ID, count.
     """
-    charged = t.raw("charges").select(*K)
-    units = (t.raw("units").where(~is_integer_literal("VEH_LIC_STATE_ID"))
-             .select(*K, "VEH_LIC_STATE_ID").join(charged, K, "left_semi"))
-    per_unit = smallest_per_key(units, K, ["VEH_LIC_STATE_ID"])
-    return top_values(per_unit.groupBy("VEH_LIC_STATE_ID").count(), ["VEH_LIC_STATE_ID"], k)
+    units = (_unit_choices(t).where(F.col("_state").isNotNull())
+             .join(_charge_flags(t), K, "left_semi")
+             .select(F.col("_state.s").alias("VEH_LIC_STATE_ID")))
+    return top_values(units.groupBy("VEH_LIC_STATE_ID").count(), ["VEH_LIC_STATE_ID"], k)
 
 
 def top_unit_colors(t: CrashTables, k: int = 10) -> DataFrame:
@@ -317,9 +337,7 @@ def top_unit_colors(t: CrashTables, k: int = 10) -> DataFrame:
 
     Each unit takes its smallest colour.  Columns: VEH_COLOR_ID, count.
     """
-    units = (t.raw("units")
-             .where(F.col("VEH_COLOR_ID").isNotNull() & (F.col("VEH_COLOR_ID") != "NA"))
-             .groupBy(*K).agg(F.min("VEH_COLOR_ID").alias("VEH_COLOR_ID")))
+    units = _unit_choices(t).where(F.col("VEH_COLOR_ID").isNotNull())
     return top_values(units.groupBy("VEH_COLOR_ID").count(), ["VEH_COLOR_ID"], k)
 
 
@@ -338,7 +356,7 @@ def top_speeding_makes(t: CrashTables, k: int = 5, n_states: int = 25, n_colors:
     """
     states = F.broadcast(top_charged_states(t, n_states).select("VEH_LIC_STATE_ID"))
     colors = F.broadcast(top_unit_colors(t, n_colors).select("VEH_COLOR_ID"))
-    speeding = t.raw("charges").where(F.col("CHARGE").contains("SPEED")).select(*K)
+    speeding = _charge_flags(t).where("_speeding").select(*K)
     licensed = (t.raw("persons")
                 .where(F.col("DRVR_LIC_TYPE_ID").isin(list(LICENSED_DRIVER_TYPES))).select(*K))
     units = (t.raw("units").select(*K, "VEH_MAKE_ID", "VEH_LIC_STATE_ID", "VEH_COLOR_ID")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashframe.operators import top_values
+from crashframe.operators.sketch import approx_distinct_per_group
 from crashframe.sources.tables import CrashTables
 
 
@@ -25,19 +26,19 @@ def approx_distinct_vins_by_make(t: CrashTables, rsd: float = 0.01) -> DataFrame
             .agg(F.approx_count_distinct("VIN", rsd).cast("double").alias("vin_estimate")))
 
 
-def approx_top_makes(t: CrashTables, k: int = 10, rsd: float = 0.005) -> DataFrame:
+def approx_top_makes(t: CrashTables, k: int = 10, rsd: float = 0.02, salts: int = 16) -> DataFrame:
     """The ``k`` makes with most distinct unit rows, with estimated counts.
 
     Instead of shuffling every row to remove repeats, each make's distinct
-    rows are counted with a HyperLogLog++ sketch over the whole row, so only
-    one sketch per make and task is shuffled.  With ``rsd`` = 0.5% even a
-    make holding a third of all rows is estimated within about 0.5% of the
+    rows are counted with salted HyperLogLog++ sketches over a 64-bit hash
+    of the whole row, so only small sketches cross the shuffle.  The
+    effective relative error is ``rsd / sqrt(salts)`` = 0.5% by default, so
+    even a make holding a third of all rows is estimated within 0.5% of the
     table's row count at three standard deviations.
     """
     units = t.raw("units")
-    row = F.struct(*[F.col(c) for c in units.columns])
-    counts = (units.groupBy("VEH_MAKE_ID")
-              .agg(F.approx_count_distinct(row, rsd).cast("bigint").alias("approx_units")))
+    row = F.xxhash64(*[F.col(c) for c in units.columns])
+    counts = approx_distinct_per_group(units, ["VEH_MAKE_ID"], row, rsd, salts, "approx_units")
     return top_values(counts, ["VEH_MAKE_ID"], k, "approx_units")
 
 

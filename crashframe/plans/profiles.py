@@ -256,7 +256,7 @@ def charge_category_counts(t: CrashTables) -> DataFrame:
 
 
 CHARGE_CATEGORY_COUNTS_SQL = """
-WITH c AS (SELECT *, upper(regexp_replace(CHARGE, '^\\s+|\\s+$', '', 'g')) AS t
+WITH c AS (SELECT *, upper(trim(CHARGE, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS t
            FROM (SELECT DISTINCT * FROM charges)),
 k AS (SELECT *, CASE
         WHEN t IS NULL OR t IN ('', 'NA', 'NO CHARGES') THEN 'NONE'

@@ -41,12 +41,16 @@ def unit_version_conflicts(t: CrashTables) -> DataFrame:
     """
     units = t.distinct("units")
     others = sorted(c for c in units.columns if c not in K)
+    # Only units with several distinct rows need the per-column comparison;
+    # finding them is one cheap count per unit on the already deduplicated rows.
+    multi = units.groupBy(*K).count().where(F.col("count") >= 2).select(*K)
+    units = units.join(multi, K, "left_semi")
     aggs = [F.count(F.lit(1)).alias("versions")]
     for c in others:
         aggs.append(((F.min(c) != F.max(c))
                      | (flag_any(F.col(c).isNull()) & flag_any(F.col(c).isNotNull())))
                     .alias(f"_d_{c}"))
-    grouped = units.groupBy(*K).agg(*aggs).where(F.col("versions") >= 2)
+    grouped = units.groupBy(*K).agg(*aggs)
     names = F.array(*[F.when(F.coalesce(F.col(f"_d_{c}"), F.lit(False)), F.lit(c)) for c in others])
     return grouped.select(*K, "versions", F.array_compact(names).alias("differing_columns"))
 
@@ -103,7 +107,7 @@ def _profile_table(df: DataFrame, table: str) -> DataFrame | None:
             F.count_if(v.isNull()).alias(f"n{i}"),
             F.count_if(v == "NA").alias(f"a{i}"),
             F.count_if(v == "UNKNOWN").alias(f"u{i}"),
-            F.count_if(v.rlike(r"^\s*$")).alias(f"b{i}"),
+            F.count_if(strip_space(v) == "").alias(f"b{i}"),
             F.count_if(v != F.upper(strip_space(v))).alias(f"r{i}"),
         ]
     wide = df.agg(*aggs)
@@ -127,6 +131,10 @@ def placeholder_profile(t: CrashTables) -> DataFrame:
     return out
 
 
+# The white-space characters of ``strip_space`` as a DuckDB expression.
+_DUCK_WS = "(' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+
+
 def placeholder_profile_sql(columns: dict[str, list[str]]) -> str:
     """DuckDB statement of ``placeholder_profile`` for the given string columns."""
     parts = []
@@ -137,8 +145,8 @@ def placeholder_profile_sql(columns: dict[str, list[str]]) -> str:
                 f"CAST(count(*) FILTER (WHERE \"{c}\" IS NULL) AS BIGINT) AS null_rows, "
                 f"CAST(count(*) FILTER (WHERE \"{c}\" = 'NA') AS BIGINT) AS na_rows, "
                 f"CAST(count(*) FILTER (WHERE \"{c}\" = 'UNKNOWN') AS BIGINT) AS unknown_rows, "
-                f"CAST(count(*) FILTER (WHERE regexp_matches(\"{c}\", '^\\s*$')) AS BIGINT) AS blank_rows, "
-                f"CAST(count(*) FILTER (WHERE \"{c}\" <> upper(regexp_replace(\"{c}\", '^\\s+|\\s+$', '', 'g')))"
+                f"CAST(count(*) FILTER (WHERE trim(\"{c}\", {_DUCK_WS}) = '') AS BIGINT) AS blank_rows, "
+                f"CAST(count(*) FILTER (WHERE \"{c}\" <> upper(trim(\"{c}\", {_DUCK_WS})))"
                 f" AS BIGINT) AS irregular_rows FROM {table}")
     return "\nUNION ALL\n".join(parts)
 

@@ -88,9 +88,16 @@ class CrashTables:
         return self._frames[name]
 
     def distinct(self, name: str) -> DataFrame:
-        """Each distinct row of the table once; nulls compare equal."""
+        """Each distinct row of the table once; nulls compare equal.
+
+        Rows are first hash-partitioned on all their columns, which is the
+        distribution the de-duplicating aggregate needs, so both of its
+        phases run after that one shuffle in parallel tasks (not inside the
+        scan tasks), and equal rows meet whatever the key skew.  Filters
+        written after ``distinct`` still reach the scan.
+        """
         df = self.raw(name)
-        return df if self.deduplicated else df.distinct()
+        return df if self.deduplicated else df.repartition(*df.columns).distinct()
 
 
 def load_crash_tables(spark: SparkSession, data_dir: str | None = None, *,
