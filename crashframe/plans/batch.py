@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashframe.plans.analyses import STANDARD_ANALYSES
 from crashframe.schema import TABLE_NAMES
+from crashframe.sources.concurrency import counted, run_concurrently
 from crashframe.sources.sink import check_format, write_table
 from crashframe.sources.tables import CrashTables, store_distinct
 from crashframe.sources.validate import check_required_columns
@@ -40,21 +41,26 @@ def check_outputs(outputs: Mapping[str, str], fmt: str) -> str:
 
 
 def run_crash_report(spark: SparkSession, tables: CrashTables, outputs: Mapping[str, str],
-                     work_dir: str, fmt: str = "parquet") -> DataFrame:
+                     work_dir: str, fmt: str = "parquet", workers: int = 4) -> DataFrame:
     """Run the ten analyses once over deduplicated tables and write each result.
 
-    Returns one row per analysis with the number of rows written.
+    The analyses are independent, so their writes are submitted as
+    concurrent jobs; each counts its rows while writing.  Returns one row per
+    analysis with the number of rows written.
     """
     name = check_outputs(outputs, fmt)
     check_required_columns(tables)
     stored = store_distinct(tables, f"{work_dir.rstrip('/')}/distinct",
-                            [n for n in TABLE_NAMES if n in tables.names])
-    counts = []
-    for analysis, job in STANDARD_ANALYSES.items():
-        result = job(stored)
-        write_table(result, outputs[analysis], name)
-        written = spark.read.format(name).option("header", "true").load(outputs[analysis]).count()
-        counts.append((analysis, written))
+                            [n for n in TABLE_NAMES if n in tables.names], workers)
+
+    def write(analysis: str):
+        def run() -> tuple[str, int]:
+            result, rows = counted(STANDARD_ANALYSES[analysis](stored), f"rows_{analysis}")
+            write_table(result, outputs[analysis], name)
+            return analysis, rows.get["rows"]
+        return run
+
+    counts = run_concurrently([write(a) for a in STANDARD_ANALYSES], workers)
     return spark.createDataFrame(counts, "analysis string, row_count bigint")
 
 

@@ -116,19 +116,24 @@ def load_crash_tables(spark: SparkSession, data_dir: str | None = None, *,
 
 
 def store_distinct(tables: CrashTables, out_dir: str,
-                   names: Iterable[str] = TABLE_NAMES) -> CrashTables:
+                   names: Iterable[str] = TABLE_NAMES, workers: int = 4) -> CrashTables:
     """De-duplicate each table once, store it as Parquet and read it back.
 
     The stored copy cuts the lineage (a lost executor re-reads files instead
     of repeating the shuffle) and lets every later analysis prune columns and
-    push filters into the scan.
+    push filters into the scan.  The tables are written as concurrent jobs.
     """
-    spark = None
-    stored: dict[str, DataFrame] = {}
-    for name in names:
-        df = tables.distinct(name)
-        path = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        spark = df.sparkSession
-        stored[name] = spark.read.parquet(path)
-    return CrashTables(stored, deduplicated=True)
+    from crashframe.sources.concurrency import run_concurrently
+
+    names = list(names)
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in names}
+
+    def write(name: str):
+        def run() -> DataFrame:
+            df = tables.distinct(name)
+            df.write.mode("overwrite").parquet(paths[name])
+            return df.sparkSession.read.parquet(paths[name])
+        return run
+
+    stored = run_concurrently([write(n) for n in names], workers)
+    return CrashTables(dict(zip(names, stored)), deduplicated=True)
