@@ -10,7 +10,7 @@ scoring run distributed on the executors.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from crashframe.operators import smallest_per_key
 from crashframe.schema import CONTRIB_FACTOR_COLUMNS, UNIT_KEY
+from crashframe.session import new_work_dir
 from crashframe.sources.tables import CrashTables
 
 K = list(UNIT_KEY)
@@ -70,16 +71,22 @@ def fit_risk_model(train: DataFrame, reg: float = 0.001):
         data.unpersist()
 
 
-def fatality_risk_model(t: CrashTables) -> DataFrame:
+def fatality_risk_model(t: CrashTables, model_dir: str | None = None) -> DataFrame:
     """Train on crashes with an even CRASH_ID and score those with an odd one.
 
-    Returns CRASH_ID, UNIT_NBR, PRSN_NBR, label and p_killed for every
-    held-out example.
+    The fitted pipeline is saved to ``model_dir`` (by default a new folder
+    below the shared checkpoint folder) and scoring uses the saved copy, so
+    the model outlives the session and carries no training summary into the
+    scoring tasks.  Returns CRASH_ID, UNIT_NBR, PRSN_NBR, label and p_killed
+    for every held-out example.
     """
     examples = risk_examples(t)
     train = examples.where(F.col("CRASH_ID") % 2 == 0)
     held_out = examples.where(F.col("CRASH_ID") % 2 != 0)
-    model = fit_risk_model(train)
+    spark = examples.sparkSession
+    path = model_dir or new_work_dir(spark, "fatality-risk-model")
+    fit_risk_model(train).write().overwrite().save(path)
+    model = PipelineModel.load(path)
     scored = model.transform(held_out.withColumn("label", F.col("label").cast("double")))
     return scored.select(*K, "PRSN_NBR", F.col("label").cast("int").alias("label"),
                          vector_to_array("probability")[1].alias("p_killed"))

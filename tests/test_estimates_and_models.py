@@ -99,7 +99,13 @@ def test_valid_vin_rule(spark):
 
 
 def test_risk_model_scores_held_out_crashes(spark, sf001):
+    from crashframe.sources.concurrency import counted
+
     t = load_crash_tables(spark, sf001)
+    # an observed action earlier in the session must not break model scoring
+    observed, obs = counted(t.raw("damages"), "before_model")
+    observed.write.format("noop").mode("overwrite").save()
+    assert obs.get["rows"] > 0
     scored = risk_model.fatality_risk_model(t).cache()
     assert scored.where(F.col("CRASH_ID") % 2 == 0).count() == 0
     assert scored.where((F.col("p_killed") < 0) | (F.col("p_killed") > 1)).count() == 0
