@@ -26,3 +26,26 @@ def vehicle_crash_clusters(t: CrashTables) -> DataFrame:
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return members.join(sizes, "component").select(
         F.col("node").alias("CRASH_ID"), F.col("component").alias("cluster_id"), "cluster_size")
+
+
+def crash_cluster_summary(t: CrashTables) -> DataFrame:
+    """One row per vehicle-linked crash cluster: its size, units, deaths and linking VINs.
+
+    crashes: the cluster's crashes; units: distinct (CRASH_ID, UNIT_NBR) in
+    them; deaths: DEATH_CNT summed over their distinct unit rows (null when
+    all are null); linking_vins: valid VINs found in two or more of the
+    cluster's crashes.  Every unit row joins its crash's single cluster, so
+    the join never fans out.
+    """
+    members = vehicle_crash_clusters(t).select("CRASH_ID", "cluster_id", "cluster_size")
+    units = t.distinct("units").join(members, "CRASH_ID")
+    per_unit = (units.groupBy("cluster_id", "cluster_size", "CRASH_ID", "UNIT_NBR")
+                .agg(F.sum("DEATH_CNT").alias("_d")))
+    totals = (per_unit.groupBy("cluster_id", "cluster_size")
+              .agg(F.count(F.lit(1)).alias("units"), F.sum("_d").alias("deaths")))
+    vins = (units.where(is_valid_vin("VIN")).select("cluster_id", "VIN", "CRASH_ID").distinct()
+            .groupBy("cluster_id", "VIN").agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") >= 2).groupBy("cluster_id").agg(F.count(F.lit(1)).alias("linking_vins")))
+    return (totals.join(vins, "cluster_id", "left")
+            .select("cluster_id", F.col("cluster_size").alias("crashes"), "units", "deaths",
+                    F.coalesce("linking_vins", F.lit(0)).cast("bigint").alias("linking_vins")))

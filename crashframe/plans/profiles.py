@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crashframe.functions import charge_category, is_no_damage, is_severe_damage, mentions_alcohol
 from crashframe.operators import flag_any
-from crashframe.schema import PERSON_KEY, UNIT_KEY
+from crashframe.schema import CONTRIB_FACTOR_COLUMNS, PERSON_KEY, UNIT_KEY
 from crashframe.sources.tables import CrashTables
 
 K = list(UNIT_KEY)
@@ -269,3 +269,35 @@ SELECT category, CAST(count(*) AS BIGINT) AS charges,
        CAST(count(DISTINCT (CRASH_ID, UNIT_NBR)) AS BIGINT) AS units
 FROM k GROUP BY 1
 """
+
+
+def contributing_factor_fatality(t: CrashTables) -> DataFrame:
+    """Per contributing factor: units naming it, those with deaths, and that rate.
+
+    The three factor columns are unpivoted into one (unit, factor) stream;
+    null and the NA placeholder are not factors.  A unit counts once per
+    factor however many of its rows or columns name it, and is fatal for
+    that factor when such a row has DEATH_CNT of 1 or more.
+    """
+    units = t.raw("units")
+    pairs = units.select(*K, "DEATH_CNT", F.explode(F.array(*[F.col(c) for c in CONTRIB_FACTOR_COLUMNS]))
+                         .alias("factor"))
+    per_unit = (pairs.where(F.col("factor").isNotNull() & (F.col("factor") != "NA"))
+                .groupBy("factor", *K).agg(flag_any(F.col("DEATH_CNT") >= 1).alias("_fatal")))
+    return (per_unit.groupBy("factor")
+            .agg(F.count(F.lit(1)).alias("units"), F.count_if("_fatal").alias("fatal_units"))
+            .withColumn("fatality_rate", F.col("fatal_units") / F.col("units")))
+
+
+CONTRIBUTING_FACTOR_FATALITY_SQL = """
+WITH f AS (
+  SELECT CRASH_ID, UNIT_NBR, DEATH_CNT, CONTRIB_FACTR_1_ID AS factor FROM units
+  UNION ALL SELECT CRASH_ID, UNIT_NBR, DEATH_CNT, CONTRIB_FACTR_2_ID FROM units
+  UNION ALL SELECT CRASH_ID, UNIT_NBR, DEATH_CNT, CONTRIB_FACTR_P1_ID FROM units),
+u AS (SELECT factor, CRASH_ID, UNIT_NBR, bool_or(coalesce(DEATH_CNT >= 1, false)) AS fatal
+      FROM f WHERE factor IS NOT NULL AND factor <> 'NA' GROUP BY 1, 2, 3)
+SELECT factor, CAST(count(*) AS BIGINT) AS units,
+       CAST(count(CASE WHEN fatal THEN 1 END) AS BIGINT) AS fatal_units,
+       count(CASE WHEN fatal THEN 1 END) / count(*) AS fatality_rate
+FROM u GROUP BY 1
+"""

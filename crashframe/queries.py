@@ -322,3 +322,13 @@ def fatality_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest delivered version of every unit."""
     return versions.unit_latest_version(bind_tables(spark, data_dir))
+
+
+def contributing_factor_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, fatal units and fatality rate per contributing factor."""
+    return profiles.contributing_factor_fatality(bind_tables(spark, data_dir))
+
+
+def crash_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, units, deaths and linking vehicles of each vehicle-linked crash cluster."""
+    return clusters.crash_cluster_summary(bind_tables(spark, data_dir))

@@ -137,3 +137,26 @@ def test_one_row_per_unit_keeps_values_of_one_row(spark, odd):
     got = aggregates.one_row_per_unit(t)
     assert got.count() == t.raw("units").select("CRASH_ID", "UNIT_NBR").distinct().count()
     assert got.subtract(t.raw("units").select(*cols)).count() == 0
+
+
+def test_cluster_summary_matches_a_direct_count(spark, sf0001):
+    t = load_crash_tables(spark, sf0001)
+    units = t.distinct("units").toPandas()
+    valid = units[units.VIN.fillna("").str.fullmatch(r"[A-HJ-NPR-Z0-9]{17}")]
+    links = valid[["VIN", "CRASH_ID"]].drop_duplicates()
+    pairs = []
+    for _, g in links.groupby("VIN"):
+        ids = sorted(g.CRASH_ID)
+        pairs += [(ids[0], x) for x in ids[1:]]
+    comp = _union_find(pairs)
+    units = units[units.CRASH_ID.isin(comp)].assign(cluster_id=lambda d: d.CRASH_ID.map(comp))
+    want = {}
+    for cid, g in units.groupby("cluster_id"):
+        crash_vins = valid[valid.CRASH_ID.isin(g.CRASH_ID)][["VIN", "CRASH_ID"]].drop_duplicates()
+        linking = int((crash_vins.groupby("VIN").size() >= 2).sum())
+        deaths = g.DEATH_CNT.sum(min_count=1)
+        want[cid] = (g.CRASH_ID.nunique(), len(g[["CRASH_ID", "UNIT_NBR"]].drop_duplicates()),
+                     None if pd.isna(deaths) else int(deaths), linking)
+    got = {r.cluster_id: (r.crashes, r.units, r.deaths, r.linking_vins)
+           for r in clusters.crash_cluster_summary(t).collect()}
+    assert got == want
