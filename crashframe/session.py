@@ -15,8 +15,10 @@ def build_session(app_name: str = "crashframe", master: str | None = None,
     """Create (or reuse) a session with settings that suit these jobs.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
-    time; the UI stays off because batch jobs do not need it.  Cluster sizing
-    (shuffle partitions, executor memory) is left to the caller's ``conf``.
+    time; streaming state lives in RocksDB (on local disk, not the JVM heap)
+    because the dedup and first-death streams keep one entry per row or
+    person; the UI stays off because batch jobs do not need it.  Cluster
+    sizing (shuffle partitions, executor memory) is left to ``conf``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +28,8 @@ def build_session(app_name: str = "crashframe", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
