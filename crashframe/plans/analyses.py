@@ -144,13 +144,24 @@ def top_state_without_females(t: CrashTables) -> DataFrame:
     not qualify).  Each qualifying crash is credited to the state of its
     lowest-numbered unit, the smallest state (null first) if that unit has
     several rows.  The registration state stands in for where the crash was.
+
+    Unit rows and person rows are tagged, unioned and grouped once by
+    CRASH_ID, so one shuffle answers "has persons", "has a female" and "first
+    unit's state" together.
     """
-    crashes = crashes_without_female(t)
-    units = t.raw("units").select("CRASH_ID", "UNIT_NBR", "VEH_LIC_STATE_ID")
-    credited = smallest_per_key(units.join(crashes, "CRASH_ID", "left_semi"),
-                                ["CRASH_ID"], ["UNIT_NBR", "VEH_LIC_STATE_ID"])
-    counts = credited.groupBy("VEH_LIC_STATE_ID").count()
-    return top_values(counts, ["VEH_LIC_STATE_ID"], 1)
+    unit_type = "struct<UNIT_NBR:int,VEH_LIC_STATE_ID:string>"
+    units = t.raw("units").select(
+        "CRASH_ID", F.struct("UNIT_NBR", "VEH_LIC_STATE_ID").alias("_unit"),
+        F.lit(False).alias("_person"), F.lit(False).alias("_female"))
+    persons = t.raw("persons").select(
+        "CRASH_ID", F.lit(None).cast(unit_type).alias("_unit"), F.lit(True).alias("_person"),
+        F.coalesce(F.col("PRSN_GNDR_ID") == "FEMALE", F.lit(False)).alias("_female"))
+    per_crash = (units.unionByName(persons).groupBy("CRASH_ID")
+                 .agg(F.min("_unit").alias("_unit"), F.bool_or("_person").alias("_person"),
+                      F.bool_or("_female").alias("_female")))
+    credited = (per_crash.where(F.col("_person") & ~F.col("_female") & F.col("_unit").isNotNull())
+                .select(F.col("_unit.VEH_LIC_STATE_ID").alias("VEH_LIC_STATE_ID")))
+    return top_values(credited.groupBy("VEH_LIC_STATE_ID").count(), ["VEH_LIC_STATE_ID"], 1)
 
 
 TOP_STATE_WITHOUT_FEMALES_SQL = """
