@@ -90,14 +90,15 @@ class CrashTables:
     def distinct(self, name: str) -> DataFrame:
         """Each distinct row of the table once; nulls compare equal.
 
-        Rows are first hash-partitioned on all their columns, which is the
-        distribution the de-duplicating aggregate needs, so both of its
-        phases run after that one shuffle in parallel tasks (not inside the
-        scan tasks), and equal rows meet whatever the key skew.  Filters
-        written after ``distinct`` still reach the scan.
+        Spark plans this as a partial aggregate inside each scan task, a
+        shuffle hashed on all columns, and a final aggregate.  The partial
+        step matters: if a single row were repeated in a third of the table,
+        each task would collapse its copies before the shuffle instead of
+        sending them all to one task.  Filters written after ``distinct``
+        still reach the scan.
         """
         df = self.raw(name)
-        return df if self.deduplicated else df.repartition(*df.columns).distinct()
+        return df if self.deduplicated else df.distinct()
 
 
 def load_crash_tables(spark: SparkSession, data_dir: str | None = None, *,

@@ -63,3 +63,13 @@ def doubled(spark, sf0001):
 def test_repeats_and_partitioning_change_nothing(doubled, job, sql):
     base, twice = doubled
     assert rows(job(twice).toPandas()) == rows(job(base).toPandas())
+
+
+def test_deduplication_combines_copies_before_the_shuffle(spark, sf0001):
+    t = load_crash_tables(spark, sf0001)
+    plan = _formatted(t.distinct("units"))
+    physical = plan.split("\n\n")[0]
+    lines = [ln.strip(" +-:") for ln in physical.splitlines()]
+    exchange = next(i for i, ln in enumerate(lines) if ln.startswith("Exchange"))
+    below = lines[exchange + 1:]
+    assert any(ln.startswith("HashAggregate") for ln in below)
