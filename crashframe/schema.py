@@ -28,7 +28,7 @@ COLUMN_TYPES: dict[str, dict[str, str]] = {
         "PRSN_INJRY_SEV_ID": "string", "PRSN_AGE": "int", "PRSN_ETHNICITY_ID": "string",
         "PRSN_GNDR_ID": "string", "PRSN_REST_ID": "string", "PRSN_AIRBAG_ID": "string",
         "PRSN_HELMET_ID": "string", "PRSN_ALC_RSLT_ID": "string",
-        "PRSN_DEATH_TIME": "timestamp", "TOT_INJRY_CNT": "int", "DEATH_CNT": "int",
+        "PRSN_DEATH_TIME": "timestamp_ntz", "TOT_INJRY_CNT": "int", "DEATH_CNT": "int",
         "DRVR_LIC_TYPE_ID": "string", "DRVR_LIC_STATE_ID": "string",
         "DRVR_LIC_CLS_ID": "string", "DRVR_ZIP": "string",
     },

@@ -34,14 +34,16 @@ def bind_by_name(df: DataFrame, table: str) -> DataFrame:
 
     Columns keep the order of the delivery and unknown columns are kept as
     they are.  Text in a numeric column that is not a number becomes null
-    instead of failing the job.
+    instead of failing the job.  Times given as text are UTC wall-clock times
+    (``timestamp_ntz``); a column that already holds instants is kept.
     """
     types = COLUMN_TYPES.get(table, {})
     out = []
     for field in df.schema.fields:
         want = types.get(field.name)
         have = field.dataType.simpleString()
-        if want is None or have == want or (want == "timestamp" and have == "timestamp_ntz"):
+        timestamps = {"timestamp", "timestamp_ntz"}
+        if want is None or have == want or (want in timestamps and have in timestamps):
             out.append(F.col(field.name))
         elif have == "string":
             out.append(F.col(field.name).try_cast(want).alias(field.name))
@@ -50,6 +52,22 @@ def bind_by_name(df: DataFrame, table: str) -> DataFrame:
     return df.select(*out)
 
 
+def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """Read one crash table in any file format, binding known columns by name.
+
+    CSV extracts are read by their header line with every field as text (no
+    pass over the data to guess types); known numeric columns are then
+    converted by name, and the text NA stays text.
+    """
+    if fmt == "csv":
+        from crashframe.sources.csv import CSV_READ_OPTIONS
+
+        df = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    else:
+        df = spark.read.format(fmt).load(path)
+    return bind_by_name(df, table)
+
+
 def require_columns(df: DataFrame, table: str, columns: Iterable[str]) -> None:
     """Raise ``MissingColumnsError`` naming every required column that is absent."""
     have = set(df.columns)
@@ -83,8 +101,7 @@ class CrashTables:
         if name not in self._frames:
             if name not in self._paths or self._spark is None:
                 raise KeyError(f"no table named {name}")
-            df = self._spark.read.format(self._fmt).load(self._paths[name])
-            self._frames[name] = bind_by_name(df, name)
+            self._frames[name] = read_table(self._spark, self._paths[name], name, self._fmt)
         return self._frames[name]
 
     def distinct(self, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from crashframe.sources.tables import CrashTables
 
 def schema_ddl(table: str) -> str:
     types = COLUMN_TYPES[table]
-    return ", ".join(f"{c} {'timestamp' if t == 'timestamp' else t}" for c, t in types.items())
+    return ", ".join(f"{c} {t}" for c, t in types.items())
 
 
 def tables(spark: SparkSession, **rows: list[dict]) -> CrashTables:

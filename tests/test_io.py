@@ -125,3 +125,20 @@ def test_merge_is_idempotent_and_restartable(spark, sf0001, tmp_path):
     stored = stored_rows(spark, store, "units", units.schema)
     assert stored.count() == units.distinct().count()
     assert same_bag(stored, units.distinct())
+
+
+def test_analyses_agree_on_csv_and_parquet_extracts(spark, sf0001, tmp_path):
+    from crashframe.plans.analyses import STANDARD_ANALYSES
+    from crashframe.schema import TABLE_NAMES
+
+    paths = {}
+    for name in TABLE_NAMES:
+        paths[name] = str(tmp_path / f"{name}_extract.csv")
+        (spark.read.parquet(f"{sf0001}/{name}.parquet").write
+         .options(header="true", escape='"', ignoreLeadingWhiteSpace="false",
+                  ignoreTrailingWhiteSpace="false").csv(paths[name]))
+    from_csv = load_crash_tables(spark, paths=paths, fmt="csv")
+    from_parquet = load_crash_tables(spark, sf0001)
+    assert dict(from_csv.raw("units").dtypes)["CRASH_ID"] == "bigint"
+    for job in STANDARD_ANALYSES.values():
+        assert sorted(rows(job(from_csv)), key=repr) == sorted(rows(job(from_parquet)), key=repr)
