@@ -142,3 +142,23 @@ def test_analyses_agree_on_csv_and_parquet_extracts(spark, sf0001, tmp_path):
     assert dict(from_csv.raw("units").dtypes)["CRASH_ID"] == "bigint"
     for job in STANDARD_ANALYSES.values():
         assert sorted(rows(job(from_csv)), key=repr) == sorted(rows(job(from_parquet)), key=repr)
+
+
+def test_compaction_keeps_rows_and_survives_a_stop(spark, sf0001, tmp_path):
+    from crashframe.sources.merge import committed_deliveries, compact_store
+
+    units = load_crash_tables(spark, sf0001).raw("units")
+    store = str(tmp_path / "store")
+    for i in range(3):
+        merge_delivery(spark, store, "units", units.where(F.col("CRASH_ID") % 3 == i), f"d{i}")
+    want = units.distinct()
+    # a compaction stopped before its commit record changes nothing
+    stored_rows(spark, store, "units", keep_block=True).write.parquet(
+        f"{store}/units/delivery=c1")
+    assert committed_deliveries(spark, store, "units") == ["d0", "d1", "d2"]
+    assert compact_store(spark, store, "units", "c1", keep_apart=("d2",)) == 2
+    assert committed_deliveries(spark, store, "units") == ["c1", "d2"]
+    assert compact_store(spark, store, "units", "c1", keep_apart=("d2",)) == 0
+    assert same_bag(stored_rows(spark, store, "units", units.schema), want)
+    assert merge_delivery(spark, store, "units", units, "d3") == 0
+    assert stored_count(spark, store, "units") == want.count()
