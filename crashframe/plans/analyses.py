@@ -425,3 +425,17 @@ STANDARD_ANALYSES = {
     "severe_insured_no_property_damage": severe_insured_no_property_damage,
     "top_speeding_makes": top_speeding_makes,
 }
+
+# The tables each standard analysis reads.
+ANALYSIS_INPUTS = {
+    "multi_male_fatality_crashes": ("persons",),
+    "two_wheeler_count": ("units",),
+    "top_makes_driver_death_no_airbag": ("persons", "units"),
+    "licensed_hit_and_run_count": ("persons", "units"),
+    "top_state_without_females": ("persons", "units"),
+    "makes_ranked_by_casualties": ("units",),
+    "top_ethnicity_by_body_style": ("persons", "units"),
+    "top_alcohol_zip_codes": ("persons", "units"),
+    "severe_insured_no_property_damage": ("damages", "units"),
+    "top_speeding_makes": ("charges", "persons", "units"),
+}

@@ -73,3 +73,24 @@ def test_deduplication_combines_copies_before_the_shuffle(spark, sf0001):
     exchange = next(i for i, ln in enumerate(lines) if ln.startswith("Exchange"))
     below = lines[exchange + 1:]
     assert any(ln.startswith("HashAggregate") for ln in below)
+
+
+def test_declared_inputs_match_the_tables_each_analysis_reads(spark, sf0001):
+    from crashframe.plans.analyses import ANALYSIS_INPUTS, STANDARD_ANALYSES
+
+    base = load_crash_tables(spark, sf0001)
+
+    class Recording(CrashTables):
+        def __init__(self):
+            super().__init__({n: base.raw(n) for n in base.names})
+            self.seen = set()
+
+        def raw(self, name):
+            self.seen.add(name)
+            return super().raw(name)
+
+    assert set(ANALYSIS_INPUTS) == set(STANDARD_ANALYSES)
+    for name, job in STANDARD_ANALYSES.items():
+        t = Recording()
+        job(t)
+        assert t.seen == set(ANALYSIS_INPUTS[name]), name
