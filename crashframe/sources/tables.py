@@ -15,8 +15,10 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crashframe.schema import COLUMN_TYPES, TABLE_NAMES
+from crashframe.session import path_signature
 
 
 class MissingColumnsError(ValueError):
@@ -52,6 +54,23 @@ def bind_by_name(df: DataFrame, table: str) -> DataFrame:
     return df.select(*out)
 
 
+# Schemas already discovered, by (format, path, modification time, bytes).
+_SCHEMAS: dict[tuple[str, str, int, int], StructType] = {}
+
+
+def _discovered_schema(spark: SparkSession, path: str, fmt: str) -> StructType:
+    """The file schema at ``path``, discovered once per version of its files.
+
+    Discovering a Parquet schema runs a small Spark job; the files' own
+    schema is kept (unknown columns included) and reused until the files'
+    modification time or size changes.
+    """
+    key = (fmt, path, *path_signature(spark, path))
+    if key not in _SCHEMAS:
+        _SCHEMAS[key] = spark.read.format(fmt).load(path).schema
+    return _SCHEMAS[key]
+
+
 def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one crash table in any file format, binding known columns by name.
 
@@ -64,7 +83,7 @@ def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
 
         df = spark.read.options(**CSV_READ_OPTIONS).csv(path)
     else:
-        df = spark.read.format(fmt).load(path)
+        df = spark.read.format(fmt).schema(_discovered_schema(spark, path, fmt)).load(path)
     return bind_by_name(df, table)
 
 

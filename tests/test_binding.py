@@ -28,3 +28,16 @@ def test_typed_columns_pass_through(spark, sf0001):
     assert bound.dtypes == units.dtypes
     persons = spark.read.parquet(f"{sf0001}/persons.parquet")
     assert dict(bind_by_name(persons, "persons").dtypes)["PRSN_DEATH_TIME"] == "timestamp_ntz"
+
+
+def test_schema_is_rediscovered_when_files_change(spark, tmp_path):
+    from crashframe.sources.tables import read_table
+
+    path = str(tmp_path / "damages")
+    spark.createDataFrame([(1, "NONE")], "CRASH_ID bigint, DAMAGED_PROPERTY string").write.parquet(path)
+    assert read_table(spark, path, "damages").columns == ["CRASH_ID", "DAMAGED_PROPERTY"]
+    (spark.createDataFrame([(2, "FENCE", "x")], "CRASH_ID bigint, DAMAGED_PROPERTY string, NOTE string")
+     .write.mode("overwrite").parquet(path))
+    again = read_table(spark, path, "damages")
+    assert again.columns == ["CRASH_ID", "DAMAGED_PROPERTY", "NOTE"]
+    assert [tuple(r) for r in again.collect()] == [(2, "FENCE", "x")]
