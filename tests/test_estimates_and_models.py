@@ -160,3 +160,18 @@ def test_cluster_summary_matches_a_direct_count(spark, sf0001):
     got = {r.cluster_id: (r.crashes, r.units, r.deaths, r.linking_vins)
            for r in clusters.crash_cluster_summary(t).collect()}
     assert got == want
+
+
+def test_salted_sketch_on_a_group_holding_a_third(spark):
+    from crashframe.operators import approx_distinct_per_group
+
+    # ids 0..299999, a third of them in one group, every value repeated twice
+    ids = spark.range(300_000)
+    rows = ids.unionByName(ids).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 20).cast("string")).alias("g"),
+        F.col("id").alias("v"))
+    exact = {r.g: r.n for r in rows.groupBy("g").agg(F.count_distinct("v").alias("n")).collect()}
+    got = {r.g: r.approx_distinct for r in approx_distinct_per_group(rows, ["g"], F.col("v")).collect()}
+    assert set(got) == set(exact)
+    for g, n in exact.items():
+        assert abs(got[g] - n) <= 0.02 * n
