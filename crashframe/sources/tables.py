@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -65,7 +66,11 @@ def _discovered_schema(spark: SparkSession, path: str, fmt: str) -> StructType:
     schema is kept (unknown columns included) and reused until the files'
     modification time or size changes.
     """
-    key = (fmt, path, *path_signature(spark, path))
+    try:
+        key = (fmt, path, *path_signature(spark, path))
+    except Py4JJavaError:
+        # a glob or otherwise unlisted path: discover the schema every time
+        return spark.read.format(fmt).load(path).schema
     if key not in _SCHEMAS:
         _SCHEMAS[key] = spark.read.format(fmt).load(path).schema
     return _SCHEMAS[key]

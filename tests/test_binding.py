@@ -41,3 +41,10 @@ def test_schema_is_rediscovered_when_files_change(spark, tmp_path):
     again = read_table(spark, path, "damages")
     assert again.columns == ["CRASH_ID", "DAMAGED_PROPERTY", "NOTE"]
     assert [tuple(r) for r in again.collect()] == [(2, "FENCE", "x")]
+
+
+def test_glob_paths_are_read(spark, sf0001):
+    from crashframe.sources.tables import read_table
+
+    df = read_table(spark, f"{sf0001}/units.parq*", "units")
+    assert df.count() == spark.read.parquet(f"{sf0001}/units.parquet").count()
