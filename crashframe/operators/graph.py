@@ -3,10 +3,11 @@
 Uses the alternating Large-Star / Small-Star rounds of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014), which reach the
 fixed point in O(log^2 n) rounds whatever the graph's diameter.  Each round
-is two aggregates and two joins on the node id; no step collects a
-neighbourhood into one row, and adaptive execution splits the partitions of
-high-degree nodes.  The edge set is checkpointed after every round, so the
-lineage stays short and a lost executor recomputes one round at most.
+finds the smallest neighbour of every node and hands it to the node's edges.
+Nodes with many edges are split by a hash of the other end, so not even the
+root of the largest component brings its edges together in one task.  The edge
+set is checkpointed after every round, so the lineage stays short and a lost
+executor recomputes one round at most.
 """
 
 from __future__ import annotations
@@ -14,28 +15,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashframe.operators.keyed import with_group_value
 from crashframe.session import ensure_checkpoint_dir
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    low = with_group_value(both, ["u"], F.least("u", "v"), "m", spread_by=["v"])
     # Repeated edges are harmless here: Small-Star's aggregate ignores them
     # and its final distinct removes them, so no shuffle is spent on them.
-    return (both.where(F.col("v") > F.col("u")).join(low, "u")
-            .select(F.col("v").alias("u"), F.col("m").alias("v")))
+    return low.where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    low = down.groupBy("u").agg(F.min("v").alias("m"))
-    moved = down.join(low, "u").select(F.col("v").alias("u"), "m")
+    low = with_group_value(down, ["u"], F.col("v"), "m", spread_by=["v"])
+    moved = low.select(F.col("v").alias("u"), "m")
     to_root = low.select("u", "m")
     return (moved.union(to_root).where(F.col("u") != F.col("m"))
             .select(F.greatest("u", "m").alias("u"), F.least("u", "m").alias("v")).distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _signature(edges: DataFrame) -> tuple:
+    """Equal for equal sets of distinct edges; different ones agree by chance once in 2**64."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node that has an edge: columns ``node``, ``component``.
 
     ``edges`` has long columns ``u`` and ``v``; the component id is the
@@ -46,15 +52,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     current = (edges.where(F.col("u") != F.col("v"))
                .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
                .distinct().checkpoint())
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = (nxt.withColumn("_new", F.lit(True))
-                   .join(current.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
-                   .where(F.col("_new").isNull() | F.col("_old").isNull()))
-        current = nxt
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    before, now = None, _signature(current)
+    while now != before:
+        current = _small_star(_large_star(current)).checkpoint()
+        before, now = now, _signature(current)
     roots = current.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return current.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)

@@ -33,3 +33,22 @@ def keys_without_match(df: DataFrame, keys: Sequence[str], pred: Column) -> Data
     """Keys that have rows, none of which satisfies ``pred`` (null is no match)."""
     return (df.groupBy(*keys).agg(flag_any(pred).alias("_hit"))
             .where(~F.col("_hit")).select(*keys))
+
+
+def with_group_value(df: DataFrame, keys: Sequence[str], value: Column, name: str,
+                     spread_by: Sequence[str], largest: bool = False, pieces: int = 256) -> DataFrame:
+    """Every row with the smallest (or largest) ``value`` of its group as column ``name``.
+
+    A group is split into up to ``pieces`` parts by a hash of ``spread_by``;
+    parts are reduced first, then groups, and each result goes back to just
+    the parts its group has.  A key that holds a large share of the rows thus
+    never meets in one task.  Rows with a null key are dropped.
+    """
+    extreme = F.max if largest else F.min
+    part = F.pmod(F.xxhash64(*spread_by), F.lit(pieces)).cast("int")
+    rows = df.withColumn("_part", part).withColumn("_value", value)
+    parts = rows.groupBy(*keys, "_part").agg(extreme("_value").alias("_value"))
+    groups = (parts.groupBy(*keys)
+              .agg(extreme("_value").alias(name), F.collect_list("_part").alias("_parts"))
+              .select(*keys, name, F.explode("_parts").alias("_part")))
+    return rows.drop("_value").join(groups, [*keys, "_part"]).drop("_part")
