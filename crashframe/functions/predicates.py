@@ -16,7 +16,7 @@ from crashframe.schema import CONTRIB_FACTOR_COLUMNS, NO_DAMAGE_TEXT, SEVERE_DAM
 
 # Pattern of a valid vehicle identification number: 17 digits or upper-case
 # letters, never I, O or Q.
-VALID_VIN_PATTERN = r"^[A-HJ-NPR-Z0-9]{17}$"
+VALID_VIN_PATTERN = r"^[A-HJ-NPR-Z0-9]{17}\z"
 
 # Shape of an integer literal: optional white space, optional sign, digits.
 INTEGER_SHAPE = r"^\s*[+-]?[0-9]+\s*$"

@@ -82,9 +82,9 @@ def top_makes_driver_death_no_airbag(t: CrashTables, k: int = 5) -> DataFrame:
     drivers = t.raw("persons").where(
         F.col("PRSN_TYPE_ID").contains("DRIVER")
         & (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED")
-        & (F.col("DEATH_CNT") == 1)).select(*K)
+        & (F.col("DEATH_CNT") == 1)).select(*K).distinct()
     cars = (t.raw("units").where(F.col("VEH_BODY_STYL_ID").contains("CAR"))
-            .select(*K, "VEH_MAKE_ID", "VIN"))
+            .select(*K, "VEH_MAKE_ID", "VIN").distinct())
     per_make = (cars.join(drivers, K, "left_semi").groupBy("VEH_MAKE_ID")
                 .agg(F.count_distinct("VIN").alias("COUNT_OF_VEHICLES_PER_VEH_MAKE")))
     return top_values(per_make, ["VEH_MAKE_ID"], k, "COUNT_OF_VEHICLES_PER_VEH_MAKE")
@@ -109,8 +109,8 @@ def licensed_hit_and_run_count(t: CrashTables) -> DataFrame:
     """
     licensed = t.raw("persons").where(
         F.col("PRSN_TYPE_ID").contains("DRIVER")
-        & F.col("DRVR_LIC_CLS_ID").contains("CLASS")).select(*K)
-    hnr = t.raw("units").where(F.col("VEH_HNR_FL") == "Y").select(*K, "VIN")
+        & F.col("DRVR_LIC_CLS_ID").contains("CLASS")).select(*K).distinct()
+    hnr = t.raw("units").where(F.col("VEH_HNR_FL") == "Y").select(*K, "VIN").distinct()
     return (hnr.join(licensed, K, "left_semi")
             .agg(F.count_distinct("VIN").alias("NO_OF_VEHICLES")))
 
@@ -253,8 +253,8 @@ def top_alcohol_zip_codes(t: CrashTables, k: int = 5, keep_count: bool = False)
     units = (t.raw("units")
              .where(F.col("VEH_BODY_STYL_ID").contains("CAR")
                     & any_contains(CONTRIB_FACTOR_COLUMNS, "ALCOHOL"))
-             .select(*K))
-    persons = t.raw("persons").where(F.col("DRVR_ZIP").isNotNull()).select(*K, "DRVR_ZIP")
+             .select(*K).distinct())
+    persons = t.raw("persons").where(F.col("DRVR_ZIP").isNotNull()).select(*K, "DRVR_ZIP").distinct()
     pairs = persons.join(units, K, "left_semi")
     credited = smallest_per_key(pairs, ["CRASH_ID"], ["UNIT_NBR", "DRVR_ZIP"])
     top = top_values(credited.groupBy("DRVR_ZIP").count(), ["DRVR_ZIP"], k)
@@ -289,7 +289,7 @@ def severe_insured_no_property_damage(t: CrashTables) -> DataFrame:
     cars = (t.raw("units")
             .where(is_severe_damage() & F.col("FIN_RESP_TYPE_ID").contains("INSURANCE")
                    & F.col("VEH_BODY_STYL_ID").contains("CAR"))
-            .select("CRASH_ID"))
+            .select("CRASH_ID").distinct())
     all_real = (t.raw("damages").groupBy("CRASH_ID")
                 .agg(flag_any(is_no_damage()).alias("_none"))
                 .where(~F.col("_none")).select("CRASH_ID"))
@@ -369,8 +369,8 @@ def top_speeding_makes(t: CrashTables, k: int = 5, n_states: int = 25, n_colors:
     colors = F.broadcast(top_unit_colors(t, n_colors).select("VEH_COLOR_ID"))
     speeding = _charge_flags(t).where("_speeding").select(*K)
     licensed = (t.raw("persons")
-                .where(F.col("DRVR_LIC_TYPE_ID").isin(list(LICENSED_DRIVER_TYPES))).select(*K))
-    units = (t.raw("units").select(*K, "VEH_MAKE_ID", "VEH_LIC_STATE_ID", "VEH_COLOR_ID")
+                .where(F.col("DRVR_LIC_TYPE_ID").isin(list(LICENSED_DRIVER_TYPES))).select(*K).distinct())
+    units = (t.raw("units").select(*K, "VEH_MAKE_ID", "VEH_LIC_STATE_ID", "VEH_COLOR_ID").distinct()
              .join(states, "VEH_LIC_STATE_ID", "left_semi")
              .join(colors, "VEH_COLOR_ID", "left_semi")
              .join(speeding, K, "left_semi")

@@ -16,6 +16,7 @@ a run stopped midway is repaired by running it again.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,9 @@ def check_outputs(outputs: Mapping[str, str], fmt: str) -> str:
     missing = [a for a in STANDARD_ANALYSES if not outputs.get(a)]
     if missing:
         raise ValueError(f"no output folder for: {', '.join(missing)}")
-    paths = [outputs[a] for a in STANDARD_ANALYSES]
-    if len(set(paths)) != len(paths):
-        raise ValueError("each analysis needs its own output folder")
+    paths = sorted(re.sub("/+", "/", outputs[a]).rstrip("/") + "/" for a in STANDARD_ANALYSES)
+    if any(after.startswith(before) for before, after in zip(paths, paths[1:])):
+        raise ValueError("each analysis needs its own output folder, outside the others'")
     return name
 
 

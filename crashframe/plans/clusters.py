@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crashframe.functions import is_valid_vin
 from crashframe.operators.graph import connected_components
+from crashframe.operators.keyed import with_group_value
 from crashframe.sources.tables import CrashTables
 
 
@@ -19,11 +20,12 @@ def vehicle_crash_clusters(t: CrashTables) -> DataFrame:
     edges.  cluster_id is the smallest CRASH_ID of the cluster.
     """
     links = t.raw("units").where(is_valid_vin("VIN")).select("VIN", "CRASH_ID").distinct()
-    hubs = links.groupBy("VIN").agg(F.min("CRASH_ID").alias("_hub"))
-    edges = (links.join(hubs, "VIN").where(F.col("CRASH_ID") != F.col("_hub"))
+    hubs = with_group_value(links, ["VIN"], F.col("CRASH_ID"), "_hub", spread_by=["CRASH_ID"])
+    edges = (hubs.where(F.col("CRASH_ID") != F.col("_hub"))
              .select(F.col("CRASH_ID").alias("u"), F.col("_hub").alias("v")))
     members = connected_components(edges)
-    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size")).checkpoint()
+    # Stored sizes have no partitioning, so the join shuffles both sides and Spark can split the largest cluster.
     return members.join(sizes, "component").select(
         F.col("node").alias("CRASH_ID"), F.col("component").alias("cluster_id"), "cluster_size")
 

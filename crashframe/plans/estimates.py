@@ -26,18 +26,20 @@ def approx_distinct_vins_by_make(t: CrashTables, rsd: float = 0.01) -> DataFrame
             .agg(F.approx_count_distinct("VIN", rsd).cast("double").alias("vin_estimate")))
 
 
-def approx_top_makes(t: CrashTables, k: int = 10, rsd: float = 0.02, salts: int = 16) -> DataFrame:
+def approx_top_makes(t: CrashTables, k: int = 10, rsd: float = 0.02, salts: int = 64) -> DataFrame:
     """The ``k`` makes with most distinct unit rows, with estimated counts.
 
     Instead of shuffling every row to remove repeats, each make's distinct
     rows are counted with salted HyperLogLog++ sketches over a 64-bit hash
     of the whole row, so only small sketches cross the shuffle.  The
-    effective relative error is ``rsd / sqrt(salts)`` = 0.5% by default, so
-    even a make holding a third of all rows is estimated within 0.5% of the
-    table's row count at three standard deviations.
+    effective relative error is ``rsd / sqrt(salts)`` = 0.25% by default, so
+    even a make holding half of all rows is estimated within 0.5% of the
+    table's row count at four standard deviations.
     """
     units = t.raw("units")
-    row = F.xxhash64(*[F.col(c) for c in units.columns])
+    columns = [F.col(f"`{c}`") for c in units.columns]
+    # Nulls don't enter the hash by themselves, so a value moving to a neighbouring empty column would go unseen.
+    row = F.xxhash64(*columns, F.array(*[c.isNull() for c in columns]))
     counts = approx_distinct_per_group(units, ["VEH_MAKE_ID"], row, rsd, salts, "approx_units")
     return top_values(counts, ["VEH_MAKE_ID"], k, "approx_units")
 

@@ -156,7 +156,7 @@ def load_report(t: CrashTables, names=TABLE_NAMES) -> DataFrame:
     parts = []
     for name in names:
         df = t.raw(name)
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_read"),
                                 F.count(F.lit(1)).alias("rows_kept"))
                      .select(F.lit(name).alias("table_name"), "rows_read", "rows_kept"))

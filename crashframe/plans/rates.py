@@ -39,8 +39,9 @@ def _rate_by(persons: DataFrame, value_col: str, count_name: str) -> DataFrame:
 def helmet_use_motorcycle_deaths(t: CrashTables) -> DataFrame:
     """Motorcycle riders, deaths and death rate by helmet use."""
     bikes = (t.raw("units").where(F.col("VEH_BODY_STYL_ID").isin(list(TWO_WHEELER_STYLES)))
-             .select(*K))
-    riders = t.raw("persons").join(bikes, K, "left_semi")
+             .select(*K).distinct())
+    persons = t.raw("persons").select(*PK, "PRSN_HELMET_ID", "DEATH_CNT").distinct()
+    riders = persons.join(bikes, K, "left_semi")
     return _rate_by(riders, "PRSN_HELMET_ID", "riders")
 
 
@@ -176,7 +177,7 @@ def commercial_endorsement_outcomes(t: CrashTables) -> DataFrame:
     has none.
     """
     commercial = (t.raw("persons").where(F.col("DRVR_LIC_TYPE_ID") == COMMERCIAL_LICENCE_TYPE)
-                  .select(*K))
+                  .select(*K).distinct())
     deaths = t.raw("units").groupBy(*K).agg(F.max("DEATH_CNT").alias("_deaths"))
     endorsed = (t.raw("endorsements").select("DRVR_LIC_ENDORS_ID", *K).distinct()
                 .join(commercial, K, "left_semi"))

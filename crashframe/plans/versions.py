@@ -14,21 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashframe.schema import UNIT_KEY
-from crashframe.sources.tables import CrashTables
+from crashframe.schema import COLUMN_TYPES, UNIT_KEY
 
 K = list(UNIT_KEY)
 
 
-def with_delivery_order(df: DataFrame, name: str = "_seq") -> DataFrame:
-    """Number rows in delivery order: file after file, row after row.
-
-    Spark numbers rows by (input partition, position within it); partitions
-    of a scan follow the order of the files and of the byte ranges in them.
-    """
-    return df.withColumn(name, F.monotonically_increasing_id())
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """Per key, the whole row with the largest ``order_col`` (that column dropped)."""
     cols = [c for c in df.columns if c != order_col]
@@ -36,13 +26,49 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
     return df.groupBy(*keys).agg(best).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def upsert_latest(current: DataFrame, changes: DataFrame, keys: Sequence[str],
-                  order_col: str) -> DataFrame:
-    """Apply ``changes`` to ``current``: rows with a newer ``order_col`` replace older ones."""
-    return latest_per_key(current.unionByName(changes), keys, order_col)
+def newest_units(versions: DataFrame) -> DataFrame:
+    """One row per unit of ``versions``, which has all unit columns, RECEIVED_TIME and AMENDMENT_ID.
+
+    The latest amendment wins, ties going to the largest AMENDMENT_ID.  Rows
+    of the first extract have neither value and give way to any amendment;
+    among themselves the largest TOT_INJRY_CNT wins, then the largest value in
+    each other column, null being smallest.
+    """
+    columns = list(COLUMN_TYPES["units"])
+    order = ["AMENDMENT_ID", "TOT_INJRY_CNT", *[c for c in columns if c not in (*K, "TOT_INJRY_CNT")]]
+    best = F.max(F.struct(F.col("AMENDMENT_ID").isNotNull().alias("_amended"), "RECEIVED_TIME", *order)).alias("_row")
+    picked = versions.groupBy(*K).agg(best)
+    return picked.select(*[c if c in K else F.col(f"_row.{c}").alias(c) for c in columns],
+                         F.col("_row.RECEIVED_TIME").alias("RECEIVED_TIME"), F.col("_row.AMENDMENT_ID").alias("AMENDMENT_ID"))
+
+
+def amend_units(stored: DataFrame, amendments: DataFrame) -> DataFrame:
+    """The stored newest versions with ``amendments`` applied, in whatever order they arrive.
+
+    An amendment older than the stored version changes nothing, and neither
+    does one that was applied before.
+    """
+    return newest_units(stored.unionByName(amendments.select(*stored.columns)))
+
 
+def unit_latest_version(units: DataFrame, amendments: DataFrame, store_path: str) -> DataFrame:
+    """Newest version of every unit: the first extract is stored at ``store_path`` and then amended."""
+    columns = list(COLUMN_TYPES["units"])
+    first = units.select(*columns, F.lit(None).cast(amendments.schema["RECEIVED_TIME"].dataType).alias("RECEIVED_TIME"),
+                         F.lit(None).cast("bigint").alias("AMENDMENT_ID"))
+    newest_units(first).write.parquet(store_path)
+    stored = units.sparkSession.read.schema(first.schema).parquet(store_path)
+    return amend_units(stored, amendments).drop("AMENDMENT_ID")
 
-def unit_latest_version(t: CrashTables) -> DataFrame:
-    """The newest delivered row of every unit, all columns."""
-    units = with_delivery_order(t.raw("units"))
-    return latest_per_key(units, K, "_seq")
+
+_UNIT_COLUMNS = list(COLUMN_TYPES["units"])
+
+UNIT_LATEST_VERSION_SQL = f"""
+WITH versions AS (
+  SELECT {", ".join(_UNIT_COLUMNS)}, RECEIVED_TIME, AMENDMENT_ID FROM unit_amendments
+  UNION ALL SELECT {", ".join(_UNIT_COLUMNS)}, NULL, NULL FROM units)
+SELECT {", ".join(_UNIT_COLUMNS)}, RECEIVED_TIME FROM versions
+QUALIFY row_number() OVER (PARTITION BY CRASH_ID, UNIT_NBR ORDER BY RECEIVED_TIME DESC NULLS LAST,
+  AMENDMENT_ID DESC NULLS LAST, TOT_INJRY_CNT DESC NULLS LAST,
+  {", ".join(f"{c} DESC NULLS LAST" for c in _UNIT_COLUMNS)}) = 1
+"""

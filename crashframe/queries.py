@@ -320,8 +320,10 @@ def fatality_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest delivered version of every unit."""
-    return versions.unit_latest_version(bind_tables(spark, data_dir))
+    """The newest version of every unit: the first extract with all later amendments applied."""
+    amendments = spark.read.parquet(f"{data_dir.rstrip('/')}/unit_amendments.parquet")
+    return versions.unit_latest_version(bind_tables(spark, data_dir).raw("units"), amendments,
+                                        new_work_dir(spark, "unit-versions"))
 
 
 def contributing_factor_fatality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,16 +2,17 @@
 
 Every write replaces earlier output at its path.  CSV output carries a header
 line, keeps surrounding spaces, quotes fields holding commas, quotes or line
-breaks, and writes null as ``\\N`` so that null stays apart from empty text.
+breaks, and writes null as ``\\N`` so that null stays apart from empty text; text
+that itself begins with a backslash gets a second one in front.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from crashframe.schema import OUTPUT_FORMATS
 
@@ -45,11 +46,27 @@ def check_format(fmt: str) -> str:
     return name
 
 
+def _marked(field: StructField) -> Column:
+    """Text that begins with a backslash gets a second one, so that none reads as null."""
+    column = F.col(f"`{field.name}`")
+    if field.dataType != StringType():
+        return column
+    return F.when(column.startswith("\\"), F.concat(F.lit("\\"), column)).otherwise(column).alias(field.name)
+
+
+def _unmarked(field: StructField) -> Column:
+    column = F.col(f"`{field.name}`")
+    if field.dataType != StringType():
+        return column.cast(field.dataType).alias(field.name)
+    return F.when(column.startswith("\\"), F.substr(column, F.lit(2))).otherwise(column).alias(field.name)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write ``df`` to ``path`` in ``fmt``, replacing what is there."""
     name = check_format(fmt)
     writer = df.write.mode("overwrite").format(name)
     if name == "csv":
+        writer = df.select(*[_marked(f) for f in df.schema.fields]).write.mode("overwrite").format(name)
         writer = writer.options(**CSV_WRITE_OPTIONS)
     if name == "json":
         writer = writer.option("ignoreNullFields", "false")
@@ -61,7 +78,7 @@ def read_back(spark: SparkSession, path: str, fmt: str, schema: StructType) -> D
     name = check_format(fmt)
     if name == "csv":
         text = spark.read.options(**CSV_READBACK_OPTIONS).csv(path)
-        return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return text.select(*[_unmarked(f) for f in schema.fields])
     if name == "json":
         return spark.read.schema(schema).json(path)
     df = spark.read.format(name).load(path)

@@ -43,15 +43,16 @@ def bind_by_name(df: DataFrame, table: str) -> DataFrame:
     types = COLUMN_TYPES.get(table, {})
     out = []
     for field in df.schema.fields:
+        column = F.col(f"`{field.name.replace('`', '``')}`")
         want = types.get(field.name)
         have = field.dataType.simpleString()
         timestamps = {"timestamp", "timestamp_ntz"}
         if want is None or have == want or (want in timestamps and have in timestamps):
-            out.append(F.col(field.name))
+            out.append(column)
         elif have == "string":
-            out.append(F.col(field.name).try_cast(want).alias(field.name))
+            out.append(column.try_cast(want).alias(field.name))
         else:
-            out.append(F.col(field.name).cast(want).alias(field.name))
+            out.append(column.cast(want).alias(field.name))
     return df.select(*out)
 
 

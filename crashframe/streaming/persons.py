@@ -54,7 +54,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def stream_deaths_per_day(spark: SparkSession, source: str, table_path: str, work: str,
-                          available_now: bool = True, max_files_per_trigger: int | None = 1):
+                          available_now: bool = True, max_files_per_trigger: int | None = None):
     """Count persons per UTC day of their earliest death time while rows arrive.
 
     Each person's earliest time is kept in the checkpointed, key-partitioned

@@ -113,22 +113,24 @@ def test_risk_model_scores_held_out_crashes(spark, sf001):
     assert risk_model.roc_auc(scored) >= 0.68
 
 
-def test_latest_version_takes_the_last_delivered_row(spark):
-    units = [{"CRASH_ID": 1, "UNIT_NBR": 1, "VEH_COLOR_ID": "RED", "TOT_INJRY_CNT": 1},
-             {"CRASH_ID": 2, "UNIT_NBR": 1, "VEH_COLOR_ID": "BLU"},
-             {"CRASH_ID": 1, "UNIT_NBR": 1, "VEH_COLOR_ID": "GRN", "TOT_INJRY_CNT": 2}]
-    t = tables(spark, units=units)
-    one_part = t.raw("units").coalesce(1)
-    got = versions.latest_per_key(versions.with_delivery_order(one_part), ["CRASH_ID", "UNIT_NBR"], "_seq")
-    assert sorted((r.CRASH_ID, r.VEH_COLOR_ID, r.TOT_INJRY_CNT) for r in got.collect()) == [
-        (1, "GRN", 2), (2, "BLU", None)]
-
-
-def test_upsert_replaces_older_versions(spark):
-    cur = spark.createDataFrame([(1, "a", 1), (2, "b", 1)], "k int, v string, seq long")
-    chg = spark.createDataFrame([(2, "c", 2), (3, "d", 2)], "k int, v string, seq long")
-    got = sorted(rows(versions.upsert_latest(cur, chg, ["k"], "seq")))
-    assert got == [(1, "a"), (2, "c"), (3, "d")]
+def test_latest_amendment_of_each_unit_wins(spark, tmp_path):
+    units = tables(spark, units=[
+        {"CRASH_ID": 1, "UNIT_NBR": 1, "VEH_COLOR_ID": "RED", "TOT_INJRY_CNT": 9},
+        {"CRASH_ID": 2, "UNIT_NBR": 1, "VEH_COLOR_ID": "BLU"},
+        {"CRASH_ID": 2, "UNIT_NBR": 1, "VEH_COLOR_ID": "GRN", "TOT_INJRY_CNT": 0}]).raw("units")
+
+    def amendment(crash, number, day, color):
+        row = units.limit(1).withColumns({"CRASH_ID": F.lit(crash).cast("long"), "VEH_COLOR_ID": F.lit(color),
+                                          "RECEIVED_TIME": F.lit(f"2024-01-{day} 00:00:00").cast("timestamp"),
+                                          "AMENDMENT_ID": F.lit(number).cast("long")})
+        return row
+
+    late = amendment(1, 5, "02", "OLD")
+    changes = amendment(1, 3, "09", "TIE").union(amendment(1, 4, "09", None)).union(late).union(amendment(3, 1, "01", "NEW"))
+    got = versions.unit_latest_version(units, changes, str(tmp_path / "store"))
+    assert sorted((r.CRASH_ID, r.VEH_COLOR_ID) for r in got.collect()) == [(1, None), (2, "GRN"), (3, "NEW")]
+    stored = versions.newest_units(changes)
+    assert versions.amend_units(stored, late).exceptAll(stored).isEmpty()
 
 
 def test_one_row_per_unit_keeps_values_of_one_row(spark, odd):

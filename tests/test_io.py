@@ -162,3 +162,49 @@ def test_compaction_keeps_rows_and_survives_a_stop(spark, sf0001, tmp_path):
     assert same_bag(stored_rows(spark, store, "units", units.schema), want)
     assert merge_delivery(spark, store, "units", units, "d3") == 0
     assert stored_count(spark, store, "units") == want.count()
+
+
+def test_reused_delivery_ids_lose_no_rows(spark, sf0001, tmp_path):
+    from crashframe.sources.merge import compact_store
+
+    units = spark.read.parquet(f"{sf0001}/units.parquet")
+    part = [units.where(F.col("CRASH_ID") % 4 == i) for i in range(4)]
+    store = str(tmp_path / "store")
+    assert merge_delivery(spark, store, "units", units.limit(0), "empty") == 0 == stored_count(spark, store, "units")
+    merge_delivery(spark, store, "units", part[0], "epoch-0")
+    merge_delivery(spark, store, "units", part[1], "epoch-0")
+    compact_store(spark, store, "units", "compact")
+    merge_delivery(spark, store, "units", part[2], "epoch-0")
+    merge_delivery(spark, store, "units", part[3], "epoch-1")
+    merge_delivery(spark, store, "units", part[2], "epoch-0")
+    assert stored_count(spark, store, "units") == units.distinct().count()
+
+
+def test_csv_keeps_text_that_looks_like_null(spark, tmp_path):
+    from crashframe.sources.sink import read_back, same_bag, write_table
+
+    df = spark.createDataFrame([("\\N", 1), (None, 2), ("\\\\N", 3), ("", 4), ("a\\N", 5)], "`a.b` string, n int")
+    write_table(df, str(tmp_path / "out"), "csv")
+    assert same_bag(df, read_back(spark, str(tmp_path / "out"), "csv", df.schema))
+
+
+def test_output_folders_must_be_apart():
+    import pytest
+
+    from crashframe.plans.batch import check_outputs, default_outputs
+
+    outputs = default_outputs("/out")
+    first, second = list(outputs)[:2]
+    for path in (outputs[first] + "/", outputs[first] + "/inner", outputs[first].replace("/out", "/out//")):
+        with pytest.raises(ValueError):
+            check_outputs(outputs | {second: path}, "csv")
+    check_outputs(outputs, "csv")
+
+
+def test_columns_with_dots_and_vins_with_line_breaks(spark):
+    from crashframe.functions.predicates import is_valid_vin
+    from crashframe.sources.tables import bind_by_name
+
+    df = spark.createDataFrame([("1HGCM82633A004352\n", 1), ("1HGCM82633A004352", 2)], "VIN string, `A.B` int")
+    assert bind_by_name(df, "units").columns == ["VIN", "A.B"]
+    assert [r[0] for r in df.select(is_valid_vin("VIN")).collect()] == [False, True]
