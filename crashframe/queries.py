@@ -15,6 +15,7 @@ from crashframe.plans import (
     batch,
     clusters,
     estimates,
+    histories,
     profiles,
     quality,
     rates,
@@ -334,3 +335,15 @@ def contributing_factor_fatality(spark: SparkSession, data_dir: str) -> DataFram
 def crash_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, units, deaths and linking vehicles of each vehicle-linked crash cluster."""
     return clusters.crash_cluster_summary(bind_tables(spark, data_dir))
+
+
+def driver_repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers charged in more than one crash."""
+    tables = bind_tables(spark, data_dir)
+    driver_ids = spark.read.parquet(f"{data_dir.rstrip('/')}/driver_ids.parquet")
+    return histories.driver_repeat_offenders(driver_ids, tables.raw("charges"), tables.raw("persons"))
+
+
+def county_crash_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes per county and month, with the change from a year earlier."""
+    return histories.county_crash_trend(spark.read.parquet(f"{data_dir.rstrip('/')}/crashes.parquet"))
