@@ -123,3 +123,12 @@ def utc_date(df_schema_type: str, c: str | Column) -> Column:
     if df_schema_type == "timestamp_ntz":
         return F.to_date(col)
     return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_micros(df_schema_type: str, c: str | Column) -> Column:
+    """Microseconds since the epoch of a timestamp column, whatever the session time zone."""
+    col = _col(c)
+    if df_schema_type != "timestamp_ntz":
+        return F.unix_micros(col)
+    seconds = F.unix_date(F.to_date(col)).cast("bigint") * 86_400 + F.hour(col) * 3600 + F.minute(col) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), col) * 1_000_000).cast("bigint")

@@ -52,3 +52,18 @@ def with_group_value(df: DataFrame, keys: Sequence[str], value: Column, name: st
               .agg(extreme("_value").alias(name), F.collect_list("_part").alias("_parts"))
               .select(*keys, name, F.explode("_parts").alias("_part")))
     return rows.drop("_value").join(groups, [*keys, "_part"]).drop("_part")
+
+
+def mark_known(df: DataFrame, keys: Sequence[str], known: DataFrame, name: str, pieces: int = 256) -> DataFrame:
+    """Every row of ``df``, with ``name`` telling whether its keys occur in ``known``.
+
+    The keys are looked up once for each of up to ``pieces`` parts of a group, and
+    the answers go back to these parts, so that a key with a large share of the
+    rows is spread over many tasks.  A null key is never known.
+    """
+    part = F.pmod(F.xxhash64(*[F.col(f"`{c.replace('`', '``')}`") for c in df.columns]), F.lit(pieces)).cast("int")
+    rows = df.withColumn("_part", part)
+    found = (rows.select(*keys, "_part").distinct().join(known.select(*keys).distinct(), list(keys), "left_semi")
+             .withColumn(name, F.lit(True)))
+    return (rows.join(found, [*keys, "_part"], "left").select(*[rows[f"`{c.replace('`', '``')}`"] for c in df.columns],
+                                                            F.coalesce(name, F.lit(False)).alias(name)))

@@ -16,6 +16,7 @@ a run stopped midway is repaired by running it again.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Mapping
 
@@ -23,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashframe.plans.analyses import STANDARD_ANALYSES
 from crashframe.schema import TABLE_NAMES
+from crashframe.session import path_exists
 from crashframe.sources.concurrency import counted, run_concurrently
 from crashframe.sources.sink import check_format, write_table
-from crashframe.sources.tables import CrashTables, store_distinct
+from crashframe.sources.tables import CrashTables, read_table, store_distinct
 from crashframe.sources.validate import check_required_columns
 
 
@@ -65,6 +67,25 @@ def run_crash_report(spark: SparkSession, tables: CrashTables, outputs: Mapping[
     return spark.createDataFrame(counts, "analysis string, row_count bigint")
 
 
+def report_from_settings(spark: SparkSession, settings_path: str, work_dir: str) -> DataFrame:
+    """Run the report as a JSON settings file says.
+
+    ``inputs`` maps each of the six tables to its path and ``outputs`` each
+    analysis to its folder; ``format`` is that of the results.  Inputs are CSV
+    with a header line unless ``input_format`` names another format, and
+    ``multi_line`` allows line breaks in quoted fields.  A missing input stops
+    the run before anything is written.
+    """
+    settings = json.loads("\n".join(r.value for r in spark.read.text(settings_path, wholetext=True).collect()))
+    inputs = settings.get("inputs", {})
+    absent = [name for name in TABLE_NAMES if not inputs.get(name) or not path_exists(spark, inputs[name])]
+    if absent:
+        raise FileNotFoundError("no input for: " + ", ".join(f"{name} ({inputs.get(name)})" for name in absent))
+    tables = CrashTables({name: read_table(spark, inputs[name], name, settings.get("input_format", "csv"),
+                                           settings.get("multi_line", False)) for name in TABLE_NAMES})
+    return run_crash_report(spark, tables, settings.get("outputs", {}), work_dir, settings.get("format", "parquet"))
+
+
 def default_outputs(root: str) -> dict[str, str]:
     """One output folder per analysis below ``root``, named after it."""
     return {a: f"{root.rstrip('/')}/{a}" for a in STANDARD_ANALYSES}

@@ -14,8 +14,11 @@ from crashframe.plans import (
     analyses,
     batch,
     clusters,
+    delivery,
     estimates,
+    factors,
     histories,
+    places,
     profiles,
     quality,
     rates,
@@ -346,4 +349,53 @@ def driver_repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_crash_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes per county and month, with the change from a year earlier."""
-    return histories.county_crash_trend(spark.read.parquet(f"{data_dir.rstrip('/')}/crashes.parquet"))
+    return histories.county_crash_trend(_crashes(spark, data_dir))
+
+
+def _crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/crashes.parquet")
+
+
+def crash_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected areas where crashes pile up."""
+    return places.crash_hotspots(_crashes(spark, data_dir))
+
+
+def secondary_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes that followed shortly after and close to an earlier one."""
+    return places.secondary_crashes(_crashes(spark, data_dir))
+
+
+def fatal_factor_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contributing factors that occur together, and how often such crashes are fatal."""
+    return factors.fatal_factor_combinations(bind_tables(spark, data_dir).raw("units"))
+
+
+def adjusted_fatality_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odds ratio of being killed for each circumstance, the others held equal."""
+    return factors.adjusted_fatality_odds(bind_tables(spark, data_dir).distinct("persons"))
+
+
+def clean_crash_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write clean tables below the shared work folder and count their rows."""
+    return delivery.clean_crash_tables(bind_tables(spark, data_dir), new_work_dir(spark, "clean-tables"))
+
+
+def crash_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one nested JSON record per crash below the shared work folder."""
+    documents = delivery.crash_documents(_crashes(spark, data_dir), bind_tables(spark, data_dir))
+    return delivery.write_documents(documents, new_work_dir(spark, "crash-documents"))
+
+
+def public_person_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write person records fit for publication below the shared work folder; returns their groups."""
+    work = new_work_dir(spark, "public-persons")
+    delivery.public_person_groups(bind_tables(spark, data_dir).raw("persons")).write.parquet(f"{work}/groups")
+    groups = spark.read.parquet(f"{work}/groups")
+    delivery.public_person_records(groups).write.parquet(f"{work}/records")
+    return groups
+
+
+def wildcard_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns and texts that match the standard search patterns."""
+    return delivery.wildcard_text_search(bind_tables(spark, data_dir), delivery.SEARCH_PATTERNS)

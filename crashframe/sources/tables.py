@@ -77,17 +77,19 @@ def _discovered_schema(spark: SparkSession, path: str, fmt: str) -> StructType:
     return _SCHEMAS[key]
 
 
-def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
+               multi_line: bool = False) -> DataFrame:
     """Read one crash table in any file format, binding known columns by name.
 
     CSV extracts are read by their header line with every field as text (no
     pass over the data to guess types); known numeric columns are then
-    converted by name, and the text NA stays text.
+    converted by name, and the text NA stays text.  ``multi_line`` allows line
+    breaks in quoted fields, at the cost of one task a file.
     """
     if fmt == "csv":
         from crashframe.sources.csv import CSV_READ_OPTIONS
 
-        df = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+        df = spark.read.options(**CSV_READ_OPTIONS, multiLine=str(multi_line).lower()).csv(path)
     else:
         df = spark.read.format(fmt).schema(_discovered_schema(spark, path, fmt)).load(path)
     return bind_by_name(df, table)

@@ -32,6 +32,8 @@ def _value(v):
         return v.date() if v.time() == datetime.time(0) else v
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_value(x) for x in v)
     return v
