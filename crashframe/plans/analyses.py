@@ -309,47 +309,28 @@ WHERE (u.VEH_DMAG_SCL_1_ID IN ('DAMAGED 5', 'DAMAGED 6', 'DAMAGED 7 HIGHEST')
 """
 
 
-def _unit_choices(t: CrashTables) -> DataFrame:
-    """One row per unit: its smallest non-integer state and smallest real colour.
-
-    ``_state`` is a struct so that a null state sorts first yet a unit whose
-    states are all integer literals has no state at all.  Both top lists
-    below read this one aggregate, so Spark scans and shuffles units once
-    for them (the exchange is reused).
-    """
-    state = F.when(~is_integer_literal("VEH_LIC_STATE_ID"),
-                   F.struct(F.col("VEH_LIC_STATE_ID").alias("s")))
-    color = F.when(F.col("VEH_COLOR_ID") != "NA", F.col("VEH_COLOR_ID"))
-    return (t.raw("units").groupBy(*K)
-            .agg(F.min(state).alias("_state"), F.min(color).alias("VEH_COLOR_ID")))
-
-
 def _charge_flags(t: CrashTables) -> DataFrame:
     """One row per charged unit, flagging whether any charge mentions SPEED."""
     return (t.raw("charges").groupBy(*K)
             .agg(flag_any(F.col("CHARGE").contains("SPEED")).alias("_speeding")))
 
 
-def top_charged_states(t: CrashTables, k: int = 25) -> DataFrame:
-    """The ``k`` registration states with most charged units.
+def state_and_color_counts(t: CrashTables) -> DataFrame:
+    """Units per registration state and per colour: ``kind`` (state or color), ``value``, ``count``.
 
-    Over units having any charges row, states written as integer literals are
-    left out (null and NA stay); each unit takes its smallest remaining state,
-    null first.  Columns: VEH_LIC_STATE_ID, count.
+    States are counted over units with a charges row, without those written as
+    integer literals (null and NA stay); colours over all units, without null
+    and NA.  A unit counts for its smallest state, null first, and its smallest
+    colour.  One aggregate of the units gives both.
     """
-    units = (_unit_choices(t).where(F.col("_state").isNotNull())
-             .join(_charge_flags(t), K, "left_semi")
-             .select(F.col("_state.s").alias("VEH_LIC_STATE_ID")))
-    return top_values(units.groupBy("VEH_LIC_STATE_ID").count(), ["VEH_LIC_STATE_ID"], k)
-
-
-def top_unit_colors(t: CrashTables, k: int = 10) -> DataFrame:
-    """The ``k`` colours (null and NA left out) with the most units.
-
-    Each unit takes its smallest colour.  Columns: VEH_COLOR_ID, count.
-    """
-    units = _unit_choices(t).where(F.col("VEH_COLOR_ID").isNotNull())
-    return top_values(units.groupBy("VEH_COLOR_ID").count(), ["VEH_COLOR_ID"], k)
+    state = F.when(~is_integer_literal("VEH_LIC_STATE_ID"),
+                   F.struct(F.lit("state").alias("kind"), F.col("VEH_LIC_STATE_ID").alias("value")))
+    color = F.when(F.col("VEH_COLOR_ID") != "NA",
+                   F.struct(F.lit("color").alias("kind"), F.col("VEH_COLOR_ID").alias("value")))
+    units = (t.raw("units").groupBy(*K).agg(F.min(state).alias("_state"), F.min(color).alias("_color"))
+             .join(_charge_flags(t), K, "left"))
+    chosen = F.array(F.when(F.col("_speeding").isNotNull(), F.col("_state")), F.col("_color"))
+    return units.select(F.explode(F.array_compact(chosen)).alias("_c")).groupBy("_c.kind", "_c.value").count()
 
 
 def top_speeding_makes(t: CrashTables, k: int = 5, n_states: int = 25, n_colors: int = 10,
@@ -365,8 +346,9 @@ def top_speeding_makes(t: CrashTables, k: int = 5, n_states: int = 25, n_colors:
     back as broadcast semi-joins, whose size is bounded by ``n_states`` and
     ``n_colors`` rows, and nothing is collected to the Spark driver.
     """
-    states = F.broadcast(top_charged_states(t, n_states).select("VEH_LIC_STATE_ID"))
-    colors = F.broadcast(top_unit_colors(t, n_colors).select("VEH_COLOR_ID"))
+    counts = state_and_color_counts(t)
+    states, colors = [F.broadcast(top_values(counts.where(F.col("kind") == kind), ["value"], k).select(F.col("value").alias(column)))
+                      for kind, column, k in (("state", "VEH_LIC_STATE_ID", n_states), ("color", "VEH_COLOR_ID", n_colors))]
     speeding = _charge_flags(t).where("_speeding").select(*K)
     licensed = (t.raw("persons")
                 .where(F.col("DRVR_LIC_TYPE_ID").isin(list(LICENSED_DRIVER_TYPES))).select(*K).distinct())

@@ -77,22 +77,27 @@ def _discovered_schema(spark: SparkSession, path: str, fmt: str) -> StructType:
     return _SCHEMAS[key]
 
 
-def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
-               multi_line: bool = False) -> DataFrame:
-    """Read one crash table in any file format, binding known columns by name.
+def read_delivered(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
+    """Read a table in any file format with the types of its files.
 
     CSV extracts are read by their header line with every field as text (no
-    pass over the data to guess types); known numeric columns are then
-    converted by name, and the text NA stays text.  ``multi_line`` allows line
-    breaks in quoted fields, at the cost of one task a file.
+    pass over the data to guess types).  ``multi_line`` allows line breaks in
+    quoted fields, at the cost of one task a file.
     """
     if fmt == "csv":
         from crashframe.sources.csv import CSV_READ_OPTIONS
 
-        df = spark.read.options(**CSV_READ_OPTIONS, multiLine=str(multi_line).lower()).csv(path)
-    else:
-        df = spark.read.format(fmt).schema(_discovered_schema(spark, path, fmt)).load(path)
-    return bind_by_name(df, table)
+        return spark.read.options(**CSV_READ_OPTIONS, multiLine=str(multi_line).lower()).csv(path)
+    return spark.read.format(fmt).schema(_discovered_schema(spark, path, fmt)).load(path)
+
+
+def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
+               multi_line: bool = False) -> DataFrame:
+    """Read one crash table and bind its known columns by name.
+
+    Known numeric columns given as text are converted; the text NA stays text.
+    """
+    return bind_by_name(read_delivered(spark, path, fmt, multi_line), table)
 
 
 def require_columns(df: DataFrame, table: str, columns: Iterable[str]) -> None:
@@ -131,6 +136,12 @@ class CrashTables:
             self._frames[name] = read_table(self._spark, self._paths[name], name, self._fmt)
         return self._frames[name]
 
+    def delivered(self, name: str) -> DataFrame:
+        """The table with the types of its files, before texts are converted to numbers."""
+        if name in self._paths and self._spark is not None:
+            return read_delivered(self._spark, self._paths[name], self._fmt)
+        return self.raw(name)
+
     def distinct(self, name: str) -> DataFrame:
         """Each distinct row of the table once; nulls compare equal.
 

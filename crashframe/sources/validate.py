@@ -36,11 +36,12 @@ def validate_crash_inputs(t: CrashTables,
                           required: Mapping[str, tuple[str, ...]] = REQUIRED_COLUMNS) -> DataFrame:
     """One row per required column: whether it is present and how many rows are null.
 
-    Rows are counted as delivered, in one scan per table.
+    Rows are counted as delivered, in one scan per table; a text that is no
+    number is not null, also in a numeric column.
     """
     parts = []
     for table, cols in required.items():
-        df = t.raw(table)
+        df = t.delivered(table)
         present = [c for c in cols if c in df.columns]
         counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_n{i}")
                           for i, c in enumerate(cols) if c in present] or [F.lit(0).alias("_none")])

@@ -113,6 +113,12 @@ def test_risk_model_scores_held_out_crashes(spark, sf001):
     assert risk_model.roc_auc(scored) >= 0.68
 
 
+def test_risk_model_without_training_examples(spark):
+    person = {"CRASH_ID": 1, "UNIT_NBR": 1, "PRSN_NBR": 1, "DEATH_CNT": 0}
+    assert risk_model.fatality_risk_model(tables(spark)).count() == 0
+    assert risk_model.fatality_risk_model(tables(spark, persons=[person])).first().p_killed == 0.5
+
+
 def test_latest_amendment_of_each_unit_wins(spark, tmp_path):
     units = tables(spark, units=[
         {"CRASH_ID": 1, "UNIT_NBR": 1, "VEH_COLOR_ID": "RED", "TOT_INJRY_CNT": 9},

@@ -84,6 +84,18 @@ def test_validation_reports_nulls_and_absent_columns(spark):
         check_required_columns(t2)
 
 
+def test_validation_counts_nulls_before_texts_become_numbers(spark, tmp_path):
+    from crashframe.schema import REQUIRED_COLUMNS
+
+    paths = {}
+    for name, columns in REQUIRED_COLUMNS.items():
+        paths[name] = str(tmp_path / name)
+        spark.createDataFrame([("NA",) * len(columns), (None,) * len(columns)],
+                              ", ".join(f"{c} string" for c in columns)).write.parquet(paths[name])
+    report = validate_crash_inputs(load_crash_tables(spark, paths=paths)).collect()
+    assert {r.null_rows for r in report} == {1}
+
+
 def test_batch_checks_settings_before_writing(spark, tmp_path):
     with pytest.raises(ValueError, match="unsupported output format"):
         check_outputs(default_outputs(str(tmp_path)), "avro")

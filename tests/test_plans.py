@@ -94,3 +94,13 @@ def test_declared_inputs_match_the_tables_each_analysis_reads(spark, sf0001):
         t = Recording()
         job(t)
         assert t.seen == set(ANALYSIS_INPUTS[name]), name
+
+
+def test_speeding_makes_aggregate_units_and_charges_once(spark, sf001):
+    from crashframe.plans import analyses
+
+    df = analyses.top_speeding_makes(load_crash_tables(spark, sf001))
+    df.collect()
+    final = _formatted(df).split("== Initial Plan ==")[0].split("\n\n")[0]
+    scans = [line for line in final.splitlines() if "Scan parquet" in line]
+    assert len(scans) == 4, final  # units for the top lists, units to qualify, charges, persons
