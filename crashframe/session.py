@@ -15,10 +15,8 @@ def build_session(app_name: str = "crashframe", master: str | None = None,
     """Create (or reuse) a session with settings that suit these jobs.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
-    time; streaming state lives in RocksDB (on local disk, not the JVM heap)
-    because the dedup and first-death streams keep one entry per row or
-    person; the UI stays off because batch jobs do not need it.  Cluster
-    sizing (shuffle partitions, executor memory) is left to ``conf``.
+    time; the UI stays off because batch jobs do not need it.  Cluster sizing
+    (shuffle partitions, executor memory) is left to ``conf``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -28,8 +26,6 @@ def build_session(app_name: str = "crashframe", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -81,6 +77,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it doesn't exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which appears in one step."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
+
+
 def path_signature(spark: SparkSession, path: str) -> tuple[int, int]:
     """(modification time, total bytes) of a file or folder; changes when its files do."""
     jvm = spark.sparkContext._jvm

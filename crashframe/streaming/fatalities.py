@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashframe.schema import PERSON_KEY
-from crashframe.sources.merge import (append_delivery, compact_store, delivery_rows, merge_delivery, stored_rows,
-                                      stored_rows_of)
-from crashframe.streaming.common import file_stream, finish, with_trigger
+from crashframe.sources.merge import append_delivery, compact_store, delivery_rows, stored_rows, stored_rows_of
+from crashframe.streaming.common import file_stream, finish, merge_epoch, with_trigger
 
 FACTS, REGISTER = "facts", "register"
 ENTRY = ["CRASH_TIME", "CNTY_ID", "deaths", "last_death_time"]
@@ -45,14 +42,12 @@ def stream_fatal_crashes(spark: SparkSession, crash_source: str, person_source:
                           allowMissingColumns=True))
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        delivery = f"epoch-{epoch}"
         if compact_every and epoch and epoch % compact_every == 0:
-            compact_store(spark, store, FACTS, f"compact-{uuid.uuid4().hex}", keep_apart=(delivery,))
-            compact_store(spark, store, REGISTER, f"compact-{uuid.uuid4().hex}")
-        merge_delivery(spark, store, FACTS, batch, delivery)
+            compact_store(spark, store, REGISTER)
+        delivery = merge_epoch(spark, store, FACTS, batch, epoch, compact_every)
         touched = delivery_rows(spark, store, FACTS, delivery, batch.schema)
         entries = _entries(stored_rows_of(spark, store, FACTS, touched), within_hours)
-        append_delivery(spark, store, REGISTER, entries, uuid.uuid4().hex)
+        append_delivery(spark, store, REGISTER, entries)
 
     writer = (facts.writeStream.foreachBatch(apply)
               .option("checkpointLocation", checkpoint).queryName("fatal_crashes"))

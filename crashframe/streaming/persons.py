@@ -2,91 +2,43 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crashframe.functions import utc_date
 from crashframe.schema import PERSON_KEY
-from crashframe.streaming.common import EpochTable, file_stream, finish, with_trigger
-
-PK = list(PERSON_KEY)
-
-DELTA_SCHEMA = "day_nbr int, delta long"
-STATE_SCHEMA = "first_us long, day_nbr int"
-
-
-def first_death_deltas(key: tuple, batches: Iterator[pd.DataFrame],
-                       state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep one person's earliest death time; emit day moves as -1/+1 deltas.
+from crashframe.sources.merge import stored_rows
+from crashframe.streaming.common import file_stream, finish, merge_epoch, with_trigger
 
-    A person enters the day of its first recorded death (+1); when a later
-    batch brings an earlier time, it leaves the old day (-1) and enters the
-    new one (+1).  Repeats and later times emit nothing.
-    """
-    best_us, best_day = state.get if state.exists else (None, None)
-    new_us, new_day = best_us, best_day
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        i = pdf["ts_us"].idxmin()
-        us, day = int(pdf.at[i, "ts_us"]), int(pdf.at[i, "day_nbr"])
-        if new_us is None or us < new_us:
-            new_us, new_day = us, day
-    rows = []
-    if new_us is not None and new_us != best_us:
-        if best_day is not None and best_day != new_day:
-            rows.append((best_day, -1))
-        if best_day != new_day:
-            rows.append((new_day, 1))
-        state.update((new_us, new_day))
-    yield pd.DataFrame(rows, columns=["day_nbr", "delta"]).astype({"day_nbr": "int32", "delta": "int64"})
-
-
-# Ship the state function to Python workers by value, so executors need
-# pandas but not this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+DEATHS = "deaths"
 
 
-def stream_deaths_per_day(spark: SparkSession, source: str, table_path: str, work: str,
-                          available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Count persons per UTC day of their earliest death time while rows arrive.
+def stream_deaths_per_day(spark: SparkSession, source: str, store: str, checkpoint: str,
+                          available_now: bool = True, max_files_per_trigger: int | None = None,
+                          compact_every: int = 50):
+    """Collect the recorded death times of persons while rows arrive.
 
-    Each person's earliest time is kept in the checkpointed, key-partitioned
-    state store (no watermark, so a late row still moves its person).  A
-    micro-batch therefore costs in proportion to its own rows: the state
-    update emits day deltas, which are summed and folded into the per-day
-    table, itself one small row per day and rewritten per epoch.
+    Only rows with a death time are stored, each once (see
+    ``crashframe.sources.merge``), so a late or repeated row, or a batch that
+    runs again after a stop, leaves the counts exact.  Read these with
+    ``deaths_per_day``.
     """
     persons = file_stream(spark, source, "persons", max_files_per_trigger=max_files_per_trigger)
-    ts_type = persons.schema["PRSN_DEATH_TIME"].dataType.simpleString()
-    day = utc_date(ts_type, "PRSN_DEATH_TIME")
-    timed = (persons.where(F.col("PRSN_DEATH_TIME").isNotNull())
-             .select(*PK, F.unix_date(day).alias("day_nbr"),
-                     (F.unix_date(day).cast("long") * 86_400_000_000
-                      + F.hour("PRSN_DEATH_TIME").cast("long") * 3_600_000_000
-                      + F.minute("PRSN_DEATH_TIME").cast("long") * 60_000_000
-                      + F.second("PRSN_DEATH_TIME").cast("long") * 1_000_000).alias("ts_us")))
-    deltas = timed.groupBy(*PK).applyInPandasWithState(
-        first_death_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    days = EpochTable(spark, f"{work}/days")
+    deaths = persons.where(F.col("PRSN_DEATH_TIME").isNotNull()).select(*PERSON_KEY, "PRSN_DEATH_TIME")
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        change = batch.groupBy("day_nbr").agg(F.sum("delta").alias("delta"))
-        before = days.latest(before=epoch, schema=None)
-        if before is not None:
-            change = (before.select("day_nbr", F.col("deaths").alias("delta"))
-                      .unionByName(change).groupBy("day_nbr").agg(F.sum("delta").alias("delta")))
-        current = change.where(F.col("delta") > 0).select("day_nbr", F.col("delta").alias("deaths"))
-        days.commit(current, epoch)
-        (days.latest().select(F.date_from_unix_date("day_nbr").alias("day"), "deaths")
-         .write.mode("overwrite").parquet(table_path))
+    def merge(batch: DataFrame, epoch: int) -> None:
+        merge_epoch(spark, store, DEATHS, batch, epoch, compact_every)
 
-    writer = (deltas.writeStream.outputMode("append").foreachBatch(apply)
-              .option("checkpointLocation", f"{work}/checkpoint").queryName("deaths_per_day"))
+    writer = (deaths.writeStream.foreachBatch(merge)
+              .option("checkpointLocation", checkpoint).queryName("deaths_per_day"))
     return finish(with_trigger(writer, available_now).start(), available_now)
+
+
+def deaths_per_day(spark: SparkSession, store: str) -> DataFrame | None:
+    """Persons per UTC day of their earliest death time (None before any batch)."""
+    deaths = stored_rows(spark, store, DEATHS)
+    if deaths is None:
+        return None
+    day = utc_date(deaths.schema["PRSN_DEATH_TIME"].dataType.simpleString(), "PRSN_DEATH_TIME")
+    return (deaths.groupBy(*PERSON_KEY).agg(F.min("PRSN_DEATH_TIME").alias("PRSN_DEATH_TIME"))
+            .groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("deaths")))

@@ -7,59 +7,46 @@ from pyspark.sql import functions as F
 
 from crashframe.plans.versions import latest_per_key
 from crashframe.schema import UNIT_KEY
-from crashframe.sources.merge import (
-    append_delivery,
-    commit_replacement,
-    committed_deliveries,
-    read_deliveries,
-)
+from crashframe.sources.merge import append_delivery, compact_store, stored_rows
 from crashframe.streaming.common import file_stream, finish, with_trigger
 
 K = list(UNIT_KEY)
 ORDER = "_delivery_order"
+# Later files win, and within a file later rows.
+ORDERED_BY = {"_file_time": "file_modification_time", "_file": "file_path", "_row": "row_index"}
 
 
-def _compact_latest(spark: SparkSession, store: str, epoch: int) -> None:
-    """Replace the earlier epochs' rows by the newest row of each unit among them."""
-    current = f"epoch-{epoch}"
-    ids = [d for d in committed_deliveries(spark, store, "units")
-           if d not in (current, f"compact-{epoch}")]
-    if len(ids) > 1:
-        rows = (read_deliveries(spark, store, "units", ids).groupBy(*K)
-                .agg(F.max_by(F.struct("*"), F.col(ORDER)).alias("_row")).select("_row.*"))
-        commit_replacement(spark, store, "units", rows, f"compact-{epoch}", ids)
+def _newest_rows(rows: DataFrame) -> DataFrame:
+    """The newest row of each unit, all columns kept."""
+    return rows.groupBy(*K).agg(F.max_by(F.struct("*"), F.col(ORDER)).alias("_newest")).select("_newest.*")
 
 
 def stream_unit_latest_version(spark: SparkSession, source: str, store: str, checkpoint: str,
-                               available_now: bool = True,
-                               max_files_per_trigger: int | None = 1,
+                               available_now: bool = True, max_files_per_trigger: int | None = None,
                                compact_every: int = 50):
     """Store arriving unit rows with their delivery order; read the newest per unit.
 
-    A row's delivery order is (epoch, position in the micro-batch): later
-    batches win, and within a batch later rows win.  Batches are stored as
-    they arrive under their epoch id (a re-run epoch rewrites the same rows),
-    so a micro-batch costs in proportion to its rows; the newest version per
-    unit is chosen when the table is read (``latest_units``).  Every
-    ``compact_every`` epochs the earlier epochs are replaced by the newest
-    row of each unit among them.
+    A row's order is the time and name of its file, then its place in the file,
+    whatever batch brings it.  A batch that runs again after a stop, or a stream
+    begun anew, therefore stores the same versions again, which changes nothing.
+    A micro-batch costs in proportion to its rows; the newest version per unit
+    is chosen when the table is read (``latest_units``).  Every
+    ``compact_every`` epochs the stored rows are reduced to the newest of each unit.
     """
-    units = file_stream(spark, source, "units", max_files_per_trigger=max_files_per_trigger)
+    units = file_stream(spark, source, "units", max_files_per_trigger=max_files_per_trigger, file_columns=ORDERED_BY)
+    ordered = units.withColumn(ORDER, F.struct(*ORDERED_BY)).drop(*ORDERED_BY)
 
     def store_batch(batch: DataFrame, epoch: int) -> None:
         if compact_every and epoch and epoch % compact_every == 0:
-            _compact_latest(spark, store, epoch)
-        ordered = batch.withColumn(
-            ORDER, F.struct(F.lit(epoch).cast("long").alias("epoch"),
-                            F.monotonically_increasing_id().alias("position")))
-        append_delivery(spark, store, "units", ordered, f"epoch-{epoch}")
+            compact_store(spark, store, "units", reduce=_newest_rows)
+        append_delivery(spark, store, "units", batch)
 
-    writer = (units.writeStream.foreachBatch(store_batch)
+    writer = (ordered.writeStream.foreachBatch(store_batch)
               .option("checkpointLocation", checkpoint).queryName("unit_latest_version"))
     return finish(with_trigger(writer, available_now).start(), available_now)
 
 
-def latest_units(spark: SparkSession, store: str) -> DataFrame:
-    """The newest stored row of every unit, all unit columns."""
-    ids = committed_deliveries(spark, store, "units")
-    return latest_per_key(read_deliveries(spark, store, "units", ids), K, ORDER)
+def latest_units(spark: SparkSession, store: str) -> DataFrame | None:
+    """The newest stored row of every unit, all unit columns (None before any batch)."""
+    rows = stored_rows(spark, store, "units")
+    return None if rows is None else latest_per_key(rows, K, ORDER)
