@@ -104,7 +104,7 @@ class Scorer:
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and its probability among the known ones; ``und`` and zero without letters."""
         words = LETTERS.findall((text or "").lower())
-        if not words or not self._model.languages:
+        if not self._model.languages or not any(c.isalpha() for word in words for c in word):  # "½" alone is no letter
             return UNKNOWN, 0.0
         total = np.zeros(len(self._model.languages))
         for start in range(0, len(words), KEPT_SCORES):
