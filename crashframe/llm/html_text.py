@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 from crashframe.llm.batches import map_rows
 from crashframe.session import ensure_checkpoint_dir
 
-#: Hosts with fewer pages have no template; template tokens are on this share of a host's pages.
+#: Hosts with fewer different pages have no template; template tokens are on this share of a host's pages.
 MIN_PAGES = 10
 MIN_SHARE = 0.8
 MIN_CLASS_TOKENS = 3
+#: Token that every page has once.
+WHOLE_PAGE = 0
 #: Templates are sent to all executors up to this many tokens, and joined by host beyond.
 MAX_BROADCAST_TOKENS = 2_000_000
 
@@ -147,31 +149,38 @@ def host_of(url: Column) -> Column:
 
 
 def page_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``template``, the text tokens that belong to the host's template."""
+    """``host`` and ``template``, the text tokens that belong to the host's template.
+
+    Pages of a host with the same text count as one, whatever their addresses
+    and links are: an article is no template because it is served often.
+    """
     def tokens(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, values, counts, texts = [], [], [], []
-        for row, html in enumerate(batch.column(2).to_pylist()):
-            found: dict[int, list[int]] = {}
-            for path, text in text_blocks(html or ""):
+        rows, digests, values, counts, texts = [], [], [], [], []
+        for row, html in enumerate(batch.column(1).to_pylist()):
+            found: dict[int, list[int]] = {WHOLE_PAGE: [1, 0]}
+            blocks = text_blocks(html or "")
+            for path, text in blocks:
                 found.setdefault(_token(path, text), [0, 1])[0] += 1
                 found.setdefault(_token(path, ""), [0, 0])[0] += 1
             rows += [row] * len(found)
+            digests += [_token("", "\n".join(text for _, text in blocks))] * len(found)
             values += found
             counts += [n for n, _ in found.values()]
             texts += [t == 1 for _, t in found.values()]
         at = pa.array(np.array(rows, np.int64))
         return pa.RecordBatch.from_arrays(
-            [batch.column(0).take(at), batch.column(1).take(at), pa.array(values, pa.int64()), pa.array(counts, pa.int32()),
-             pa.array(texts, pa.bool_())], ["host", "page_id", "token", "n", "is_text"])
+            [batch.column(0).take(at), pa.array(digests, pa.int64()), pa.array(values, pa.int64()), pa.array(counts, pa.int32()),
+             pa.array(texts, pa.bool_())], ["host", "page", "token", "n", "is_text"])
 
-    found = map_rows(pages.select("host", "page_id", "html"), tokens,
-                     "host string, page_id long, token long, n int, is_text boolean")
-    sizes = pages.where("host != ''").groupBy("host").agg(F.count(F.lit(1)).alias("host_pages")).where(
-        F.col("host_pages") >= MIN_PAGES)
+    found = map_rows(pages.where("host != ''").select("host", "html"), tokens,
+                     "host string, page long, token long, n int, is_text boolean").distinct()
     vectors = (found.groupBy("host", "token", "is_text")
-               .agg(F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("page_id", "n")).alias("vector"))
-               .where(F.col("pages") >= MIN_SHARE * MIN_PAGES))
-    frequent = vectors.join(sizes, "host").where(F.col("pages") >= MIN_SHARE * F.col("host_pages"))
+               .agg(F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("page", "n")).alias("vector"))
+               .where(F.col("pages") >= MIN_SHARE * MIN_PAGES).checkpoint())
+    sizes = vectors.where((F.col("token") == WHOLE_PAGE) & (F.col("pages") >= MIN_PAGES)).select(
+        "host", F.col("pages").alias("host_pages"))
+    frequent = vectors.where(F.col("token") != WHOLE_PAGE).join(sizes, "host").where(
+        F.col("pages") >= MIN_SHARE * F.col("host_pages"))
     classes = frequent.groupBy("host", "vector").agg(
         F.count(F.lit(1)).alias("size"), F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"))
     return (classes.where((F.col("size") >= MIN_CLASS_TOKENS) & (F.size("texts") > 0))

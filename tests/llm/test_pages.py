@@ -34,6 +34,13 @@ def test_template_text_of_a_host_is_left_out(spark):
     assert texts[100].text.startswith("Welcome") and texts[101].text == texts[102].text == ""
 
 
+def test_articles_served_at_many_addresses_are_kept(spark):
+    page = "<a href='?session={0}'>Print</a><div><h1>Storm</h1><p>It rained.</p><p>Then it stopped.</p><p>{1}</p></div>"
+    rows = [(i, f"http://site.example/?session={i}", page.format(i, "The end." if i < 10 else i), "", "") for i in range(12)]
+    texts = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all("Storm\n\nIt rained.\n\nThen it stopped." in text for text in texts.values())
+
+
 @pytest.mark.parametrize("range_bytes", [10**9, 700])
 def test_archives_hold_every_page(spark, range_bytes):
     long = "payload é " * 200
