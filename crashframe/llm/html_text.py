@@ -38,8 +38,11 @@ ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s
 #: Words of a class name or id, without those that only say what a page has or lacks ("with-sidebar").
 WORD = re.compile(r"(?:with|without|has|no)[-_]?[a-z]+|[a-z]+")
 
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW = frozenset("script style noscript template textarea title svg math iframe object select head".split())
+#: Elements without content.  The head counts as one, as both of its tags may be missing.
+VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
+#: Elements that hold characters and no elements, and others whose text isn't the page's.
+RAW = frozenset("script style textarea title iframe".split())
+SKIPPED = RAW | frozenset("noscript template svg math object select".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby
     s samp small span strike strong sub sup time tt u var wbr br""".split())
 SIDE_ELEMENTS = frozenset("nav header footer aside form button dialog menu".split())
@@ -81,12 +84,14 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
 
     If the page has an ``article`` or ``main`` element with text, only such
     text is returned.  Block elements divide the text; character references
-    are decoded and white space becomes single blanks.
+    are decoded and white space becomes single blanks.  A skipped element
+    without an end tag ends with the element around it.
     """
     blocks: list[tuple[str, str, bool]] = []
     stack: list[tuple[str, bool, bool]] = [("", False, False)]  # name, in a side element, in an article
     pieces: list[str] = []
     at, size = 0, len(html)
+    unclosed: set[str] = set()  # raw elements that have no end tag in the rest of the page
 
     def close_block() -> None:
         if pieces:
@@ -115,11 +120,21 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
                 if stack[depth][0] == tag:
                     del stack[depth:]
                     break
-        elif tag in RAW:
-            closing = re.compile(f"</{tag}(?=[\\s/>])[^>]*>|\\Z", re.I)
-            at = closing.search(html, at).end()
+        elif tag in SKIPPED:
+            closing = None
+            if tag in RAW and tag not in unclosed:
+                closing = re.compile(f"</{tag}(?=[\\s/>])[^>]*>", re.I).search(html, at)
+            if closing:
+                at = closing.end()
+            elif not (tag in ("svg", "math") and mark[3].endswith("/")):
+                if tag in RAW:
+                    unclosed.add(tag)
+                stack.append((tag, True, stack[-1][2]))
         elif tag not in VOID:
-            if tag not in INLINE:
+            if tag == "body" and all(name != "body" for name, *_ in stack):
+                while stack[-1][0] not in ("", "html"):
+                    stack.pop()
+            elif tag not in INLINE:
                 _end_implied(stack, tag)
             _, side, article = stack[-1]
             stack.append((tag, side or _is_side(tag, mark[3]), article or tag in ("article", "main")))

@@ -25,6 +25,14 @@ def test_article_text_without_its_surroundings():
     assert html_text.text_blocks("") == html_text.text_blocks("<nav>only</nav>") == []
 
 
+@pytest.mark.parametrize("html", [
+    "<head><title>T</title><body><article>Text</article>", "<head><title>T<body><p>Text", "<title>T</title><p>Text",
+    "<div><object data=x>none</div><p>Text", "<div><select><option>1<option>2</div><p>Text", "<div><svg><path></div><p>Text",
+    "<p><svg/>Text", "<div><iframe src=x></div><p>Text", "<div><svg><svg>a</svg>b</svg>Text</div>"])
+def test_skipped_elements_without_end_tags_leave_the_rest(html):
+    assert [t for _, t in html_text.text_blocks(html)] == ["Text"]
+
+
 def test_template_text_of_a_host_is_left_out(spark):
     frame = "<div><p>Welcome to our pages</p><h2>Story {0}</h2><p>Text of story {0}</p><p>Come back soon</p></div>"
     rows = [(i, "http://site.example/%d" % i, frame.format(i), "x", "y") for i in range(30)]
