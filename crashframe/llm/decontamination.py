@@ -6,6 +6,10 @@ words are joined by hash between documents and benchmark.  Matches then have
 to fit together: at one distance between the two texts, a detail of the
 question must have the same counterpart in the document everywhere.
 
+Names are known by their capitals, which a copy in other letter case lacks or
+has everywhere.  So a second set of windows takes names as plain words and
+ignores case; one of the sets has to cover the question.
+
 Before the join, a bit filter with a fixed size drops the document windows
 that no question has, so that little is shuffled however long the documents
 are.  The filter never drops a true match.
@@ -37,6 +41,8 @@ SOLID = np.ones(0x110000, bool)
 SOLID[[c for c in range(0x110000) if chr(c).isspace()] + [ord(c) for c in MARKS]] = False
 DIGITS = np.array([chr(c).isdigit() for c in range(0x110000)])
 NUMBER, UNIT, NAME = 1, 3, 5  # odd codes are placeholders, even ones plain words
+#: Sets the hashes of windows without names apart from the others.
+ANY_CASE = np.uint64(0x5851F42D4C957F2D)
 
 
 def _word_hashes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,24 +67,28 @@ def _characters(text: str) -> np.ndarray:
 UNIT_HASHES = np.sort(np.concatenate([_word_hashes(_characters(u))[2] for u in sorted(UNITS)]))
 
 
-def template(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and template codes of a text's words; white space and punctuation divide words.
+def template(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and template codes of a text's words, and their codes without names.
+
+    White space and punctuation divide words.
 
     Words with a digit are numbers, and capitalised ones count as names, also
     where a sentence begins, so that a word's code never depends on its
-    neighbours.
+    neighbours.  The codes without names don't depend on letter case.
     """
     lowered = text.lower()
     if len(lowered) != len(text):  # a few letters have longer lower-case forms
         lowered = "".join(c.lower()[0] for c in text)
     codes, low = _characters(text), _characters(lowered)
     starts, ends, hashes = _word_hashes(low)
+    named = hashes
     if len(starts):
-        hashes = np.where(codes[starts] != low[starts], np.uint64(NAME), hashes)
         unit = UNIT_HASHES[np.minimum(np.searchsorted(UNIT_HASHES, hashes), len(UNIT_HASHES) - 1)] == hashes
         hashes[unit] = UNIT
-        hashes[np.logical_or.reduceat(DIGITS[codes], starts)] = NUMBER
-    return starts, ends, hashes
+        number = np.logical_or.reduceat(DIGITS[codes], starts)
+        hashes[number] = NUMBER
+        named = np.where((codes[starts] != low[starts]) & ~number, np.uint64(NAME), hashes)
+    return starts, ends, named, hashes
 
 
 def template_windows(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,33 +108,39 @@ def template_windows(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def windows_of(texts: DataFrame, bits=None) -> DataFrame:
     """Template windows of ``id``, ``text``: their place, hash, number in the text, and their details' values.
 
+    ``any_case`` tells the windows that take names as plain words.
+
     With ``bits``, the broadcast filter of the other side's hashes, only
     windows that may have a partner are returned.
     """
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, places, hashes, totals, details = [], [], [], [], []
+        rows, places, hashes, totals, any_case, details = [], [], [], [], [], []
         for row, text in enumerate(batch.column(1).to_pylist()):
-            starts, ends, codes = template(text or "")
-            at, found = template_windows(codes)
-            total = len(at)
-            if bits is not None and len(at):
-                position = found & np.uint64(FILTER_BITS - 1)
-                hit = bits.value[position >> np.uint64(3)] >> (position & np.uint64(7)).astype(np.uint8) & 1
-                at, found = at[hit == 1], found[hit == 1]
-            rows += [row] * len(at)
-            totals += [total] * len(at)
-            places.append(at)
-            hashes.append(found)
-            details += [[text[starts[i]:ends[i]].lower() for i in range(a, a + WINDOW) if codes[i] & np.uint64(1)]
-                        for a in at.tolist()]
+            starts, ends, *both = template(text or "")
+            for folded, codes in enumerate(both):
+                at, found = template_windows(codes)
+                total = len(at)
+                if folded:
+                    found = found ^ ANY_CASE
+                if bits is not None and len(at):
+                    position = found & np.uint64(FILTER_BITS - 1)
+                    hit = bits.value[position >> np.uint64(3)] >> (position & np.uint64(7)).astype(np.uint8) & 1
+                    at, found = at[hit == 1], found[hit == 1]
+                rows += [row] * len(at)
+                totals += [total] * len(at)
+                any_case += [folded == 1] * len(at)
+                places.append(at)
+                hashes.append(found)
+                details += [[text[starts[i]:ends[i]].lower() for i in range(a, a + WINDOW) if codes[i] & np.uint64(1)]
+                            for a in at.tolist()]
         ids = batch.column(0).take(pa.array(np.array(rows, np.int64)))
         return pa.RecordBatch.from_arrays(
             [ids, pa.array(np.concatenate([*places, np.empty(0, np.int64)]).astype(np.int32)),
              pa.array(np.concatenate([*hashes, np.empty(0, np.uint64)]).view(np.int64)),
-             pa.array(totals, pa.int32()), pa.array(details, pa.list_(pa.string()))],
-            ["id", "place", "window", "total", "details"])
+             pa.array(totals, pa.int32()), pa.array(any_case, pa.bool_()), pa.array(details, pa.list_(pa.string()))],
+            ["id", "place", "window", "total", "any_case", "details"])
 
-    return map_rows(texts, convert, "id long, place int, window long, total int, details array<string>")
+    return map_rows(texts, convert, "id long, place int, window long, total int, any_case boolean, details array<string>")
 
 
 def hash_filter(windows: DataFrame) -> np.ndarray:
@@ -144,7 +160,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_
     """Documents that contain benchmark items: ``doc_id``, ``item_id``, ``coverage``, ``reworded``.
 
     ``coverage`` is the share of the item's windows found in the document with
-    consistent details, and ``reworded`` tells that some of these differ.
+    consistent details, and ``reworded`` tells that some of these differ.  Of the
+    windows with and without names, the set that is covered better counts.
     Items with fewer than five words, or made of details alone, prove nothing
     and are never reported; nor are null texts and rows without an id.
     """
@@ -153,15 +170,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_
     bits = docs.sparkSession.sparkContext.broadcast(hash_filter(items))
     found = windows_of(docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), F.col("text").cast("string")), bits)
-    hits = found.select(F.col("id").alias("doc_id"), "window", F.col("place").alias("there"), F.col("details").alias("have")).join(
-        items.select(F.col("id").alias("item_id"), "window", "place", "total", F.col("details").alias("want")), "window")
-    aligned = (hits.groupBy("doc_id", "item_id", "total", (F.col("there") - F.col("place")).alias("distance"))
+    hits = found.select(F.col("id").alias("doc_id"), "window", "any_case", F.col("place").alias("there"),
+                      F.col("details").alias("have")).join(
+        items.select(F.col("id").alias("item_id"), "window", "place", "total", "any_case", F.col("details").alias("want")),
+        ["window", "any_case"])
+    aligned = (hits.groupBy("doc_id", "item_id", "any_case", "total", (F.col("there") - F.col("place")).alias("distance"))
                .agg(F.collect_set("place").alias("places"),
                     F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("want", "have")))).alias("pairs")))
     fits = F.size("pairs") == F.size(F.array_distinct("pairs.want"))
-    return (aligned.where(fits).groupBy("doc_id", "item_id", "total")
+    return (aligned.where(fits).groupBy("doc_id", "item_id", "any_case", "total")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("covered"),
                  F.bool_or(F.exists("pairs", lambda p: p["want"] != p["have"])).alias("reworded"))
             .withColumn("coverage", F.col("covered") / F.col("total"))
             .where(F.col("coverage") >= min_coverage)
-            .select("doc_id", "item_id", "coverage", "reworded"))
+            .groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), F.bool_or("reworded").alias("reworded")))
