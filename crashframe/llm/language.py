@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Labelled documents that training reads at most, about, and words it keeps per language.
+#: Labelled documents of a language that training reads at most, about, and words it keeps of each.
 MAX_TRAINING_DOCS = 10_000
 MAX_WORDS = 20_000
 LONGEST_NGRAM = 4
@@ -130,15 +130,16 @@ def _ngrams(word: str, size: int) -> list[str]:
 def train(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS, max_words: int = MAX_WORDS) -> LanguageModel:
     """Learn from ``text`` and non-null ``lang`` of ``docs``.
 
-    Reads a hash sample of about ``max_docs`` labelled documents, spread over
-    the table, or all of them if there are no more.  The words are counted by
-    Spark; the most frequent ``max_words`` of each language form the model.
+    Reads all labelled documents of a language if there are at most
+    ``max_docs``, and else a hash sample of about that many, spread over the
+    table, so that rare languages are learned in tables of any size.  The words
+    are counted by Spark; the most frequent ``max_words`` of each language form the model.
     Equal counts are ordered by the word, so training is repeatable.
     """
     labelled = docs.where(F.col("lang").isNotNull())
-    size = labelled.count()
-    share = F.pmod(F.xxhash64("doc_id", F.lit("training")), F.lit(1_000_000)) < 1_000_000 * max_docs / max(size, 1)
-    words = (labelled.where(share).select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    share = F.pmod(F.xxhash64("doc_id", F.lit("training")), F.lit(10**12)) < 10**12 * max_docs / F.col("size")
+    words = (labelled.join(F.broadcast(sizes), "lang").where(share).select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
              .groupBy("lang", "word").count())
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     counts: dict[str, dict[str, int]] = {}
