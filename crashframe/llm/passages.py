@@ -2,9 +2,9 @@
 
 Lines are cut into sentences, and each of these units is normalised and
 hashed.  The first occurrence of a unit, by document and place, is kept.  A
-passage to remove is a run of neighbouring units that all occurred earlier,
-and long enough to be no common phrase.  Results carry the places in the
-original text.
+passage to remove is a run of neighbouring units that all occurred earlier.
+One unit of some words is enough; shorter ones, which may be common phrases,
+have to add up to more.  Results carry the places in the original text.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from crashframe.llm.batches import map_rows
 from crashframe.llm.tables import stored
 from crashframe.session import ensure_checkpoint_dir
 
+#: Words of a run that is removed though each of its units is short, and of a unit that is removed by itself.
 MIN_WORDS = 25
+MIN_UNIT_WORDS = 8
 #: A unit ends at a line break, or after a sentence's last mark.
 UNIT_END = re.compile(r"\n|[.!?](?=\s)")
 WORD = re.compile(r"[^\W_]+")
@@ -54,7 +56,7 @@ def document_units(docs: DataFrame) -> DataFrame:
                     "doc_id long, number int, start int, end int, words int, digest long")
 
 
-def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_unit_words: int = MIN_UNIT_WORDS) -> DataFrame:
     """The passages to remove: ``doc_id``, ``start``, ``end`` (exclusive, in code points), ``n_words``,
     and where the first of their units was kept (``kept_doc_id``, ``kept_start``).
 
@@ -73,8 +75,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     run = F.col("number") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("number"))
     return (later.withColumn("run", run).groupBy("doc_id", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
+                 F.max("words").alias("longest"),
                  F.min_by("kept", "number").alias("kept"))
-            .where(F.col("n_words") >= min_words)
+            .where((F.col("n_words") >= min_words) | (F.col("longest") >= min_unit_words))
             .select("doc_id", "start", "end", "n_words", F.col("kept.doc_id").alias("kept_doc_id"),
                     F.col("kept.start").alias("kept_start")))
 
