@@ -15,6 +15,7 @@ exactly those of the whole text.
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -27,6 +28,8 @@ from crashframe.llm.batches import map_rows
 
 #: How a byte-level BPE with the standard expression divides a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space too long for that expression, which looks back through them character by character.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
 AVERAGE_CHUNK = 1024
 #: Characters of text whose tokens a Python worker keeps for reuse.
 KEPT_CHARS = 16_000_000
@@ -59,8 +62,21 @@ class Tokenizer:
         self._kept = 0
 
     def encode_plain(self, text: str) -> np.ndarray:
-        """Tokens of a text, encoded in one go."""
-        return self._encoding.encode_to_numpy(text, allowed_special=self._special)
+        """Tokens of a text, encoded in one go.
+
+        A long run of white space is one piece, but for the character before a
+        word, which belongs to what follows.
+        """
+        parts, done = [], 0
+        for run in LONG_SPACE.finditer(text):
+            start, end = run.span()
+            if end < len(text) and not text.startswith(tuple(self._special), end):
+                end -= 1
+            parts.append(self._encoding.encode_to_numpy(text[done:start], allowed_special=self._special))
+            parts.append(np.array(self._encoding._encode_single_piece(text[start:end]), np.uint32))
+            done = end
+        last = self._encoding.encode_to_numpy(text[done:], allowed_special=self._special)
+        return np.concatenate([*parts, last]) if parts else last
 
     def _chunk(self, text: str) -> np.ndarray:
         tokens = self._known.get(text)
@@ -119,7 +135,7 @@ def reusable_spans(text: str, average: int = AVERAGE_CHUNK) -> list[tuple[int, i
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> Tokenizer:
+def tokenizer_of(definition: str) -> Tokenizer:
     return Tokenizer(definition)
 
 
@@ -138,7 +154,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokenizer = _tokenizer(definition.value)
+        tokenizer = tokenizer_of(definition.value)
         tokens = [tokenizer.encode(text or "") for text in batch.column(1).to_pylist()]
         ends = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
         values = np.concatenate([*tokens, np.empty(0, np.uint32)]).astype(np.int32)
@@ -154,7 +170,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = encoded.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
 
     def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokenizer = _tokenizer(definition.value)
+        tokenizer = tokenizer_of(definition.value)
         texts = [tokenizer.decode(t.values.to_numpy()) if t.is_valid else None for t in batch.column(1)]
         return pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "tokens", "text"])
 

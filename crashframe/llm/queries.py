@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashframe.llm import (bpe, decontamination, html_text, language, passages, quality, secret_scan, sharding,
-                            simhash, warc)
+from crashframe.llm import (bpe, decontamination, html_text, language, packing, passages, quality, secret_scan,
+                            sharding, simhash, warc)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every page to WARC archives and list the records read back from them."""
     return warc.archive_report(_table(spark, data_dir, "pages"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens in pieces, packed into training sequences."""
+    return packing.packing_report(_table(spark, data_dir, "documents"), default_tokenizer())
