@@ -18,12 +18,18 @@ from crashframe.plans import (
     estimates,
     factors,
     histories,
+    map_store,
+    networks,
     places,
     profiles,
     quality,
     rates,
     relations,
+    revisions,
     risk_model,
+    surveillance,
+    survival,
+    vehicles,
     versions,
 )
 from crashframe.session import new_work_dir
@@ -399,3 +405,68 @@ def public_person_release(spark: SparkSession, data_dir: str) -> DataFrame:
 def wildcard_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns and texts that match the standard search patterns."""
     return delivery.wildcard_text_search(bind_tables(spark, data_dir), delivery.SEARCH_PATTERNS)
+
+
+def _amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/unit_amendments.parquet")
+
+
+def unit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each unit with its span of time, and read the history back."""
+    path = new_work_dir(spark, "unit-history")
+    history = versions.unit_history(bind_tables(spark, data_dir).raw("units"), _amendments(spark, data_dir))
+    versions.write_history(history, path)
+    return versions.read_history(spark, path)
+
+
+def survival_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of persons still alive by days since the crash, for each person type."""
+    return survival.survival_after_crash(bind_tables(spark, data_dir).raw("persons"), _crashes(spark, data_dir))
+
+
+def same_vehicle_protection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much riding without belt or helmet raises the odds of death within one vehicle."""
+    return survival.same_vehicle_protection(bind_tables(spark, data_dir).raw("persons"))
+
+
+def crash_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most unusual pile-up of crashes that began in each week."""
+    return surveillance.crash_bursts(_crashes(spark, data_dir))
+
+
+def crash_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of steady crash level per county."""
+    return surveillance.crash_level_changes(_crashes(spark, data_dir))
+
+
+def vehicle_counts_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store vehicle summaries per county and month, and answer every period from them."""
+    path = new_work_dir(spark, "vehicle-sketches")
+    vehicles.monthly_vehicle_sketches(bind_tables(spark, data_dir).raw("units"), _crashes(spark, data_dir)).write.parquet(path)
+    return vehicles.vehicle_counts_any_period(spark, path)
+
+
+def driver_crash_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each driver is among drivers who crashed together."""
+    return networks.driver_crash_network(spark.read.parquet(f"{data_dir.rstrip('/')}/driver_ids.parquet"))
+
+
+def crash_map_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store crashes for a map and fetch one window per county."""
+    return map_store.crash_map_windows(_crashes(spark, data_dir), new_work_dir(spark, "crash-map"))
+
+
+def injury_figure_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Injuries and deaths per crash month, as known at the end of each later month."""
+    return revisions.injury_figure_revisions(_crashes(spark, data_dir), bind_tables(spark, data_dir).raw("units"), _amendments(spark, data_dir))
+
+
+def label_changes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code labels by year, with their numbers a year earlier."""
+    tables = bind_tables(spark, data_dir)
+    return revisions.label_changes_by_year({name: tables.distinct(name) for name in revisions.LABELLED_TABLES}, _crashes(spark, data_dir))
+
+
+def speed_excess_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes and fatal crashes by how far the speed limit was exceeded."""
+    return revisions.speed_excess_severity(bind_tables(spark, data_dir).raw("charges"), _crashes(spark, data_dir))
