@@ -38,6 +38,10 @@ UNITS = frozenset("""mm cm m km in inch inches ft foot feet yd yard yards mi mil
 
 POWERS = np.cumprod(np.full(4096, 0x9E3779B97F4A7C15, np.uint64))
 SOLID = np.ones(0x110000, bool)
+#: Scripts written without blanks (Thai to Khmer, Chinese, Japanese): each character is a word.
+ALONE = np.zeros(0x110000, bool)
+for first, last in ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)):
+    ALONE[first:last + 1] = True
 SOLID[[c for c in range(0x110000) if chr(c).isspace()] + [ord(c) for c in MARKS]] = False
 DIGITS = np.array([chr(c).isdigit() for c in range(0x110000)])
 NUMBER, UNIT, NAME = 1, 3, 5  # odd codes are placeholders, even ones plain words
@@ -48,8 +52,9 @@ ANY_CASE = np.uint64(0x5851F42D4C957F2D)
 def _word_hashes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and even hashes of the words, given the characters of a text."""
     solid = np.concatenate(([False], SOLID[codes], [False]))
-    edges = np.flatnonzero(solid[1:] != solid[:-1])
-    starts, ends = edges[::2], edges[1::2]
+    alone = np.concatenate(([False], ALONE[codes], [False]))
+    edge = (solid[1:] != solid[:-1]) | alone[1:] | alone[:-1]
+    starts, ends = np.flatnonzero(edge & solid[1:]), np.flatnonzero(edge & solid[:-1])
     if not len(starts):
         return starts, ends, np.empty(0, np.uint64)
     at = np.flatnonzero(solid[1:-1])
@@ -67,28 +72,36 @@ def _characters(text: str) -> np.ndarray:
 UNIT_HASHES = np.sort(np.concatenate([_word_hashes(_characters(u))[2] for u in sorted(UNITS)]))
 
 
-def template(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and template codes of a text's words, and their codes without names.
+def _joined(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same words, with numbers written in groups ("1 200", "1,200") and names of several words as one word each."""
+    between = text[ends[:-1]]
+    close, blank = starts[1:] == ends[:-1] + 1, (between <= 0x20) | (between == 0xA0)
+    again = close & (codes[1:] == codes[:-1]) & ((codes[1:] == NUMBER) | ((codes[1:] == NAME) & blank))
+    first, last = np.concatenate(([True], ~again)), np.concatenate((~again, [True]))
+    return starts[first], ends[last], codes[first]
 
-    White space and punctuation divide words.
 
-    Words with a digit are numbers, and capitalised ones count as names, also
-    where a sentence begins, so that a word's code never depends on its
-    neighbours.  The codes without names don't depend on letter case.
+def template(text: str) -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray], ...]:
+    """Starts, ends and template codes of a text's words; once with names and once without.
+
+    White space and punctuation divide words.  Words with a digit are numbers,
+    and capitalised ones count as names, also where a sentence begins.  A run of
+    numbers or names is one placeholder, as a detail can have any number of
+    words.  The codes without names don't depend on letter case.
     """
     lowered = text.lower()
     if len(lowered) != len(text):  # a few letters have longer lower-case forms
         lowered = "".join(c.lower()[0] for c in text)
     codes, low = _characters(text), _characters(lowered)
     starts, ends, hashes = _word_hashes(low)
-    named = hashes
-    if len(starts):
-        unit = UNIT_HASHES[np.minimum(np.searchsorted(UNIT_HASHES, hashes), len(UNIT_HASHES) - 1)] == hashes
-        hashes[unit] = UNIT
-        number = np.logical_or.reduceat(DIGITS[codes], starts)
-        hashes[number] = NUMBER
-        named = np.where((codes[starts] != low[starts]) & ~number, np.uint64(NAME), hashes)
-    return starts, ends, named, hashes
+    if not len(starts):
+        return (starts, ends, hashes), (starts, ends, hashes)
+    unit = UNIT_HASHES[np.minimum(np.searchsorted(UNIT_HASHES, hashes), len(UNIT_HASHES) - 1)] == hashes
+    hashes[unit] = UNIT
+    number = np.logical_or.reduceat(DIGITS[codes], starts)
+    hashes[number] = NUMBER
+    named = np.where((codes[starts] != low[starts]) & ~number, np.uint64(NAME), hashes)
+    return _joined(codes, starts, ends, named), _joined(codes, starts, ends, hashes)
 
 
 def template_windows(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,8 +129,7 @@ def windows_of(texts: DataFrame, bits=None) -> DataFrame:
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, places, hashes, totals, any_case, details = [], [], [], [], [], []
         for row, text in enumerate(batch.column(1).to_pylist()):
-            starts, ends, *both = template(text or "")
-            for folded, codes in enumerate(both):
+            for folded, (starts, ends, codes) in enumerate(template(text or "")):
                 at, found = template_windows(codes)
                 total = len(at)
                 if folded:

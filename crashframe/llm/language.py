@@ -15,12 +15,15 @@ from uuid import uuid4
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled documents of a language that training reads at most, about, and words it keeps of each.
+from crashframe.llm.tables import stored
+
+#: Labelled documents of a language that training reads at most, about.
 MAX_TRAINING_DOCS = 10_000
-MAX_WORDS = 20_000
+#: Words seen less often are left to their n-grams, in which they are counted.
+MIN_COUNT = 2
 LONGEST_NGRAM = 4
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -31,18 +34,13 @@ KEPT_SCORES = 200_000
 class LanguageModel:
     """Word and n-gram frequencies per language, as rows of one table of log probabilities."""
 
-    def __init__(self, counts: dict[str, dict[str, int]]):
-        """``counts`` gives for each language how often each lower-case word occurs."""
-        self.languages = sorted(counts)
-        self.words, self.word_scores = self._table([Counter(counts[x]) for x in self.languages])
+    def __init__(self, words: dict[str, dict[str, int]], ngrams: dict[str, dict[str, int]]):
+        """How often each lower-case word, and each n-gram of words, occurs in each language."""
+        self.languages = sorted(ngrams)
+        self.words, self.word_scores = self._table([Counter(words.get(x)) for x in self.languages])
         self.ngrams, scores = [], []
         for size in range(LONGEST_NGRAM, 0, -1):
-            pieces = [Counter() for _ in self.languages]
-            for found, language in zip(pieces, self.languages):
-                for word, n in counts[language].items():
-                    for piece in _ngrams(word, size):
-                        found[piece] += n
-            index, table = self._table(pieces)
+            index, table = self._table([Counter({p: n for p, n in ngrams[x].items() if len(p) == size}) for x in self.languages])
             self.ngrams.append((size, index))
             scores.append(table)
         self._ngram_scores = scores
@@ -127,25 +125,39 @@ def _ngrams(word: str, size: int) -> list[str]:
     return [padded[i:i + size] for i in range(len(padded) - size + 1)]
 
 
-def train(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS, max_words: int = MAX_WORDS) -> LanguageModel:
+def _ngram_column(word: Column) -> Column:
+    """All n-grams that ``_ngrams`` gives for the sizes of the model."""
+    def of_size(size: int) -> Column:
+        text = F.concat(F.lit(" "), word, F.lit(" ")) if size > 1 else word
+        places = F.filter(F.sequence(F.lit(1), F.char_length(text)), lambda i: i <= F.char_length(text) - size + 1)
+        return F.transform(places, lambda i: F.substring(text, i, F.lit(size)))
+
+    return F.concat(*[of_size(size) for size in range(1, LONGEST_NGRAM + 1)])
+
+
+def train(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> LanguageModel:
     """Learn from ``text`` and non-null ``lang`` of ``docs``.
 
     Reads all labelled documents of a language if there are at most
     ``max_docs``, and else a hash sample of about that many, spread over the
-    table, so that rare languages are learned in tables of any size.  The words
-    are counted by Spark; the most frequent ``max_words`` of each language form the model.
-    Equal counts are ordered by the word, so training is repeatable.
+    table, so that rare languages are learned in tables of any size.  Spark counts
+    all of their words and n-grams; only these counts come to the driver.
     """
     labelled = docs.where(F.col("lang").isNotNull())
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
     share = F.pmod(F.xxhash64("doc_id", F.lit("training")), F.lit(10**12)) < 10**12 * max_docs / F.col("size")
-    words = (labelled.join(F.broadcast(sizes), "lang").where(share).select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
-             .groupBy("lang", "word").count())
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    counts: dict[str, dict[str, int]] = {}
-    for row in words.withColumn("rank", rank).where(F.col("rank") <= max_words).toLocalIterator():
-        counts.setdefault(row["lang"], {})[row["word"]] = row["count"]
-    return LanguageModel(counts)
+    found = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))
+    words = stored(labelled.join(F.broadcast(sizes), "lang").where(share).select("lang", found.alias("item"))
+                   .groupBy("lang", "item").agg(F.count(F.lit(1)).alias("n")), "language-words")
+    pieces = words.select("lang", "n", F.explode(_ngram_column(F.col("item"))).alias("item")).groupBy("lang", "item").agg(F.sum("n").alias("n"))
+
+    def counts(table: DataFrame) -> dict[str, dict[str, int]]:
+        by_language: dict[str, dict[str, int]] = {}
+        for row in table.toLocalIterator():
+            by_language.setdefault(row["lang"], {})[row["item"]] = row["n"]
+        return by_language
+
+    return LanguageModel(counts(words.where(F.col("n") >= MIN_COUNT)), counts(pieces))
 
 
 @lru_cache(maxsize=1)
