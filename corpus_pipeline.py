@@ -8,6 +8,8 @@ of their input.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,15 +18,20 @@ from crashframe.llm.queries import default_tokenizer
 from crashframe.llm.tables import stored, without_documents
 
 
-def keep_written_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be found: null texts and texts without letters.
+def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str, languages: Sequence[str] | None = None) -> DataFrame:
+    """Keep the documents written in one of ``languages``, or in any language that the labels teach.
 
-    If no document has a label to learn from, only letters are looked for.
+    Documents without a label get the language that was found as theirs.  Null
+    texts and texts without letters have no language and go.  If no document has
+    a label to learn from, only letters are looked for.
     """
     model = language.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language.predicted(model, F.col("text").cast("string"), docs)["lang"] != language.UNKNOWN)
+    found = docs.select(F.struct("*").alias("document"), language.predicted(model, F.col("text").cast("string"), docs)["lang"].alias("found"))
+    wanted = F.col("found") != language.UNKNOWN if languages is None else F.col("found").isin(list(languages))
+    lang = F.coalesce(F.col("document").getField("lang"), "found").alias("lang")
+    return found.where(wanted).select(*[lang if c == "lang" else F.col("document").getField(c).alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,7 +62,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 STAGES = [
-    ("language identification", keep_written_language),
+    ("language identification", keep_languages),
     ("near duplicates", keep_one_of_near_duplicates),
     ("benchmark decontamination", drop_benchmark_leaks),
     ("secret scan", mask_secrets),
