@@ -84,10 +84,10 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which appears in one step."""
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, with those above it, unless it exists."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
 
 def path_signature(spark: SparkSession, path: str) -> tuple[int, int]:

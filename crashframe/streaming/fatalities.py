@@ -6,58 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashframe.schema import PERSON_KEY
-from crashframe.sources.merge import append_delivery, compact_store, delivery_rows, stored_rows, stored_rows_of
-from crashframe.streaming.common import file_stream, finish, merge_epoch, with_trigger
-
-FACTS, REGISTER = "facts", "register"
-ENTRY = ["CRASH_TIME", "CNTY_ID", "deaths", "last_death_time"]
-
-
-def _entries(facts: DataFrame, within_hours: int) -> DataFrame:
-    """Register entries of crashes, from all that is known about them, with the number of facts used."""
-    times = facts.where(F.col("CRASH_TIME").isNotNull()).select("CRASH_ID", "CRASH_TIME", "CNTY_ID")
-    persons = (facts.where(F.col("PRSN_DEATH_TIME").isNotNull()).groupBy(*PERSON_KEY)
-               .agg(F.min("PRSN_DEATH_TIME").alias("_death"), F.count(F.lit(1)).alias("_n")))
-    latest = F.col("CRASH_TIME") + F.expr(f"INTERVAL '{within_hours}' HOUR")
-    death = F.when(F.col("_death").between(F.col("CRASH_TIME"), latest), F.col("_death"))
-    return (persons.join(times, "CRASH_ID").groupBy("CRASH_ID", "CRASH_TIME", "CNTY_ID")
-            .agg(F.count(death).alias("deaths"), F.max(death).alias("last_death_time"), F.sum("_n").alias("facts")))
+from crashframe.streaming.common import append_stream, appended_rows, file_stream
 
 
 def stream_fatal_crashes(spark: SparkSession, crash_source: str, person_source: str, store: str, checkpoint: str,
-                         available_now: bool = True, max_files_per_trigger: int | None = None,
-                         within_hours: int = 720, compact_every: int = 50):
-    """Keep the register current while crashes and deaths arrive in any order.
-
-    Each micro-batch adds its crash times and death times to a deduplicated
-    store, then writes new register entries for just the crashes it touched.
-    What is known about a crash only grows, so the entry made from the most
-    facts is the current one; a batch that runs again after a stop, or a stream
-    begun anew, therefore neither loses nor doubles deaths.
+                         available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Store every recorded death with its crash while both arrive in any order.
+
+    Spark joins the streams and remembers what still waits for its partner, so
+    a death months after the crash finds it.  Only deaths are stored.
     """
     crashes = file_stream(spark, crash_source, "crashes", max_files_per_trigger=max_files_per_trigger)
     persons = file_stream(spark, person_source, "persons", max_files_per_trigger=max_files_per_trigger)
-    facts = (crashes.where(F.col("CRASH_TIME").isNotNull()).select("CRASH_ID", "CRASH_TIME", "CNTY_ID")
-             .unionByName(persons.where(F.col("PRSN_DEATH_TIME").isNotNull()).select(*PERSON_KEY, "PRSN_DEATH_TIME"),
-                          allowMissingColumns=True))
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        if compact_every and epoch and epoch % compact_every == 0:
-            compact_store(spark, store, REGISTER)
-        delivery = merge_epoch(spark, store, FACTS, batch, epoch, compact_every)
-        touched = delivery_rows(spark, store, FACTS, delivery, batch.schema)
-        entries = _entries(stored_rows_of(spark, store, FACTS, touched), within_hours)
-        append_delivery(spark, store, REGISTER, entries)
-
-    writer = (facts.writeStream.foreachBatch(apply)
-              .option("checkpointLocation", checkpoint).queryName("fatal_crashes"))
-    return finish(with_trigger(writer, available_now).start(), available_now)
-
-
-def fatal_crash_register(spark: SparkSession, store: str) -> DataFrame | None:
-    """Crashes with at least one traffic death (None before any batch)."""
-    entries = stored_rows(spark, store, REGISTER)
-    if entries is None:
+    times = crashes.where(F.col("CRASH_TIME").isNotNull()).select("CRASH_ID", "CRASH_TIME", "CNTY_ID").dropDuplicates()
+    deaths = persons.where(F.col("PRSN_DEATH_TIME").isNotNull()).select(*PERSON_KEY, "PRSN_DEATH_TIME").dropDuplicates()
+    return append_stream(deaths.join(times, "CRASH_ID"), store, checkpoint, "fatal_crashes", available_now)
+
+
+def fatal_crash_register(spark: SparkSession, store: str, within_hours: int = 720) -> DataFrame | None:
+    """Crashes with at least one death within ``within_hours`` (None before any batch).
+
+    A person dies at the earliest time recorded.
+    """
+    deaths = appended_rows(spark, store)
+    if deaths is None:
         return None
-    return (entries.groupBy("CRASH_ID").agg(F.max_by(F.struct(*ENTRY), "facts").alias("_entry"))
-            .select("CRASH_ID", "_entry.*").where(F.col("deaths") > 0))
+    latest = F.col("CRASH_TIME") + F.expr(f"INTERVAL '{within_hours}' HOUR")
+    return (deaths.groupBy(*PERSON_KEY, "CRASH_TIME", "CNTY_ID").agg(F.min("PRSN_DEATH_TIME").alias("death"))
+            .where(F.col("death").between(F.col("CRASH_TIME"), latest))
+            .groupBy("CRASH_ID", "CRASH_TIME", "CNTY_ID").agg(F.count(F.lit(1)).alias("deaths"), F.max("death").alias("last_death_time")))

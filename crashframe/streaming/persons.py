@@ -7,36 +7,25 @@ from pyspark.sql import functions as F
 
 from crashframe.functions import utc_date
 from crashframe.schema import PERSON_KEY
-from crashframe.sources.merge import stored_rows
-from crashframe.streaming.common import file_stream, finish, merge_epoch, with_trigger
-
-DEATHS = "deaths"
+from crashframe.streaming.common import append_stream, appended_rows, file_stream
 
 
 def stream_deaths_per_day(spark: SparkSession, source: str, store: str, checkpoint: str,
-                          available_now: bool = True, max_files_per_trigger: int | None = None,
-                          compact_every: int = 50):
+                          available_now: bool = True, max_files_per_trigger: int | None = None):
     """Collect the recorded death times of persons while rows arrive.
 
-    Only rows with a death time are stored, each once (see
-    ``crashframe.sources.merge``), so a late or repeated row, or a batch that
-    runs again after a stop, leaves the counts exact.  Read these with
-    ``deaths_per_day``.
+    Only death times are stored, each once, so a late or repeated row, or a
+    batch that runs again after a stop, leaves the counts exact.  Read these
+    with ``deaths_per_day``.
     """
     persons = file_stream(spark, source, "persons", max_files_per_trigger=max_files_per_trigger)
     deaths = persons.where(F.col("PRSN_DEATH_TIME").isNotNull()).select(*PERSON_KEY, "PRSN_DEATH_TIME")
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        merge_epoch(spark, store, DEATHS, batch, epoch, compact_every)
-
-    writer = (deaths.writeStream.foreachBatch(merge)
-              .option("checkpointLocation", checkpoint).queryName("deaths_per_day"))
-    return finish(with_trigger(writer, available_now).start(), available_now)
+    return append_stream(deaths.dropDuplicates(), store, checkpoint, "deaths_per_day", available_now)
 
 
 def deaths_per_day(spark: SparkSession, store: str) -> DataFrame | None:
     """Persons per UTC day of their earliest death time (None before any batch)."""
-    deaths = stored_rows(spark, store, DEATHS)
+    deaths = appended_rows(spark, store)
     if deaths is None:
         return None
     day = utc_date(deaths.schema["PRSN_DEATH_TIME"].dataType.simpleString(), "PRSN_DEATH_TIME")

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from crashframe.plans.versions import latest_per_key
 from crashframe.schema import UNIT_KEY
-from crashframe.sources.merge import append_delivery, compact_store, stored_rows
-from crashframe.streaming.common import file_stream, finish, with_trigger
+from crashframe.streaming.common import append_stream, appended_rows, file_stream
 
 K = list(UNIT_KEY)
 ORDER = "_delivery_order"
@@ -16,37 +15,20 @@ ORDER = "_delivery_order"
 ORDERED_BY = {"_file_time": "file_modification_time", "_file": "file_path", "_row": "row_index"}
 
 
-def _newest_rows(rows: DataFrame) -> DataFrame:
-    """The newest row of each unit, all columns kept."""
-    return rows.groupBy(*K).agg(F.max_by(F.struct("*"), F.col(ORDER)).alias("_newest")).select("_newest.*")
-
-
 def stream_unit_latest_version(spark: SparkSession, source: str, store: str, checkpoint: str,
-                               available_now: bool = True, max_files_per_trigger: int | None = None,
-                               compact_every: int = 50):
+                               available_now: bool = True, max_files_per_trigger: int | None = None):
     """Store arriving unit rows with their delivery order; read the newest per unit.
 
     A row's order is the time and name of its file, then its place in the file,
-    whatever batch brings it.  A batch that runs again after a stop, or a stream
-    begun anew, therefore stores the same versions again, which changes nothing.
-    A micro-batch costs in proportion to its rows; the newest version per unit
-    is chosen when the table is read (``latest_units``).  Every
-    ``compact_every`` epochs the stored rows are reduced to the newest of each unit.
+    whatever batch brings it.  A micro-batch costs in proportion to its rows; the
+    newest version per unit is chosen when the table is read (``latest_units``).
     """
     units = file_stream(spark, source, "units", max_files_per_trigger=max_files_per_trigger, file_columns=ORDERED_BY)
     ordered = units.withColumn(ORDER, F.struct(*ORDERED_BY)).drop(*ORDERED_BY)
-
-    def store_batch(batch: DataFrame, epoch: int) -> None:
-        if compact_every and epoch and epoch % compact_every == 0:
-            compact_store(spark, store, "units", reduce=_newest_rows)
-        append_delivery(spark, store, "units", batch)
-
-    writer = (ordered.writeStream.foreachBatch(store_batch)
-              .option("checkpointLocation", checkpoint).queryName("unit_latest_version"))
-    return finish(with_trigger(writer, available_now).start(), available_now)
+    return append_stream(ordered, store, checkpoint, "unit_latest_version", available_now)
 
 
 def latest_units(spark: SparkSession, store: str) -> DataFrame | None:
     """The newest stored row of every unit, all unit columns (None before any batch)."""
-    rows = stored_rows(spark, store, "units")
+    rows = appended_rows(spark, store)
     return None if rows is None else latest_per_key(rows, K, ORDER)

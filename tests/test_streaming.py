@@ -35,11 +35,11 @@ def test_dedup_stream_survives_restarts(spark, sf0001, arrivals, tmp_path):
     source, deliveries = arrivals("units", first=2)
     for deliver in deliveries:
         deliver()
-        su.stream_units_dedup(spark, source, str(tmp_path / "store"), str(tmp_path / "ck"), max_files_per_trigger=1, compact_every=2)
+        su.stream_units_dedup(spark, source, str(tmp_path / "store"), str(tmp_path / "ck"), max_files_per_trigger=1)
     want = spark.read.parquet(f"{sf0001}/units.parquet").distinct()
     assert same_bag(su.distinct_units_table(spark, str(tmp_path / "store")), want)
     # begun anew over the same store, the stream reuses its delivery ids
-    su.stream_units_dedup(spark, source, str(tmp_path / "store"), str(tmp_path / "ck2"), max_files_per_trigger=2, compact_every=1)
+    su.stream_units_dedup(spark, source, str(tmp_path / "store"), str(tmp_path / "ck2"), max_files_per_trigger=2)
     assert same_bag(su.distinct_units_table(spark, str(tmp_path / "store")), want)
 
 
@@ -58,7 +58,7 @@ def test_totals_stream_stays_exact_across_restarts(spark, sf0001, arrivals, tmp_
     source, deliveries = arrivals("units")
     for deliver in deliveries:
         deliver()
-        su.stream_make_casualty_totals(spark, source, str(tmp_path / "work"), max_files_per_trigger=2, compact_every=2)
+        su.stream_make_casualty_totals(spark, source, str(tmp_path / "work"), max_files_per_trigger=2)
     casualties = F.col("TOT_INJRY_CNT").cast("bigint") + F.col("DEATH_CNT").cast("bigint")
     want = (spark.read.parquet(f"{sf0001}/units.parquet").distinct().groupBy("VEH_MAKE_ID")
             .agg(F.sum(casualties).alias("casualties"), F.count(F.lit(1)).alias("unit_rows")))
@@ -89,10 +89,10 @@ def test_newest_versions_follow_files_and_rows(spark, tmp_path):
     sv.stream_unit_latest_version(spark, str(source), store, str(tmp_path / "ck"))
     assert newest() == {1: "2-4999", 11: "1-3", 12: "2-5000"}
     deliver(3, 2)
-    sv.stream_unit_latest_version(spark, str(source), store, str(tmp_path / "ck"), compact_every=1)
+    sv.stream_unit_latest_version(spark, str(source), store, str(tmp_path / "ck"))
     want = {1: "3-1", 11: "1-3", 12: "2-5000", 13: "3-2"}
     assert newest() == want
-    sv.stream_unit_latest_version(spark, str(source), store, str(tmp_path / "ck2"), max_files_per_trigger=1, compact_every=1)
+    sv.stream_unit_latest_version(spark, str(source), store, str(tmp_path / "ck2"), max_files_per_trigger=1)
     assert newest() == want
 
 
