@@ -12,6 +12,7 @@ DataFrame functions.
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from re import _parser as regex_parser
@@ -122,58 +123,91 @@ def is_candidate(postings: Column, rule: Rule) -> Column:
     return reduce(operator.and_, clauses, postings["any"])
 
 
-def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
-    """Spans of a rule's matches, leftmost first and not overlapping, in code points.
+SPAN = "struct<start:int,rank:int,kind:string,end:int>"
 
-    The lengths of the matches and of the pieces between them give the places.
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once, however often and deep inside it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, first: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each place in an array of numbers, what comes before it, combined.
+
+    Arrays only grow by being copied.  So the values are cut into blocks, as many
+    as a block has values, which keeps every copy short.
     """
-    pattern = F.lit(rule.pattern)
-    widths = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.char_length)
-    values = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.char_length)
-    gaps = F.transform(F.split(text, rule.pattern, -1), F.char_length)
-    empty = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
+    def within(block: Column, start: Column) -> Column:
+        so_far = F.struct(start.alias("last"), F.array().cast("array<int>").alias("all"))
+        return F.aggregate(block, so_far, lambda s, v: F.struct(
+            combine(s["last"], v).alias("last"), F.concat(s["all"], F.array(s["last"])).alias("all")), lambda s: s["all"])
+
+    def cut(values: Column) -> Column:
+        count = F.greatest(F.size(values), F.lit(1))
+        size = F.ceil(F.sqrt(count)).cast("int")
+        return F.transform(F.sequence(F.lit(1), count, size), lambda i: F.slice(values, i, size))
+
+    def join(blocks: Column) -> Column:
+        starts = within(F.transform(blocks, lambda b: F.aggregate(b, first, combine)), first)
+        return F.flatten(F.zip_with(blocks, starts, within))
 
-    def step(state: Column, match: Column) -> Column:
-        start = state["at"] + match["gap"]
-        end = start + match["width"]
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        kept = F.when(match["value"] >= rule.min_length, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), kept.alias("spans"))
+    return _with(values, lambda v: _with(cut(v), join))
 
-    matches = F.arrays_zip(widths.alias("width"), values.alias("value"), F.slice(gaps, 1, F.size(widths)).alias("gap"))
-    return F.aggregate(matches, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda s: s["spans"])
 
+def rule_spans(text: Column, rule: Rule, rank: int, measure: Callable[[Column], Column] = F.char_length) -> Column:
+    """Spans of a rule's matches, leftmost first and not overlapping, in the units of ``measure``.
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    The lengths of the matches and of the pieces between them give the places.
+    """
+    def spans(matches: Column) -> Column:
+        before = _running(F.transform(matches, lambda m: m["gap"] + m["width"]), F.lit(0), lambda a, b: a + b)
+        placed = F.zip_with(matches, before, lambda m, b: F.struct(
+            (b + m["gap"]).alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), (b + m["gap"] + m["width"]).alias("end"),
+            m["value"].alias("value")))
+        return F.transform(F.filter(placed, lambda s: s["value"] >= rule.min_length),
+                           lambda s: F.struct(*[s[c].alias(c) for c in ("start", "rank", "kind", "end")]))
+
+    found = F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)), measure)
+    values = F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)), F.char_length)
+    pieces = F.transform(F.split(text, rule.pattern, -1), measure)  # one more than matches
+    matches = F.filter(F.arrays_zip(found.alias("width"), values.alias("value"), pieces.alias("gap")), lambda m: m["width"].isNotNull())
+    return _with(matches, spans)
+
+
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, measure: Callable[[Column], Column] = F.char_length) -> DataFrame:
     """Adds ``secrets``: the spans of all rules' matches, by start and then in the rules' order.
 
     A span has ``start``, ``rank`` (the rule's place), ``kind`` and ``end``
-    (exclusive), in code points.  Null and empty texts have none.
+    (exclusive), in code points unless ``measure`` counts something else.  Null
+    and empty texts have none.  A column that is already called ``secrets`` is
+    replaced.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
-    spans = [F.when(is_candidate(F.col("_postings"), rule), rule_spans(text, rule, i)).otherwise(none)
+    text = F.coalesce(F.col("text"), F.lit(""))
+    spans = [F.when(is_candidate(F.col("postings"), rule), rule_spans(text, rule, i, measure)).otherwise(F.array().cast(f"array<{SPAN}>"))
              for i, rule in enumerate(rules)]
-    return (docs.withColumn("_lowered", F.lower(text)).withColumn("_postings", trigram_postings(F.col("_lowered"), rules))
-            .withColumn("secrets", F.array_sort(F.concat(*spans))).drop("_lowered", "_postings"))
+    whole = docs.select(F.struct("*").alias("document"), F.col("text").cast("string"))  # so that no name can clash
+    found = (whole.withColumn("postings", trigram_postings(F.lower(text), rules))
+             .select("document", F.array_sort(F.concat(*spans)).alias("secrets")))
+    return found.select(*[F.col("document").getField(c).alias(c) for c in docs.columns if c != "secrets"], "secrets")
 
 
 def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents with every secret in ``text`` replaced by a mark; touching and overlapping spans share one."""
-    text = F.col("text")
+    def masked(x: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            """Parts of bytes are found without reading what is before them."""
+            return F.substring(x["data"], start + 1, end - start).cast("string")
 
-    def step(state: Column, span: Column) -> Column:
-        apart = span["start"] > state["at"]
-        first = state["at"] < 0
-        between = F.substring(text, F.greatest(state["at"], F.lit(0)) + 1, span["start"] - F.greatest(state["at"], F.lit(0)))
-        out = F.when(apart | first, F.concat(state["out"], between, F.lit(MASK))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
+        covered = _running(x["secrets"]["end"], F.lit(-1), lambda a, b: F.greatest(a, b))
+        marked = F.zip_with(x["secrets"], covered, lambda s, c: F.when(
+            s["start"] > c, F.concat(part(F.greatest(c, F.lit(0)), s["start"]), F.lit(MASK))).otherwise(F.lit("")))
+        return F.concat(F.array_join(marked, ""), part(F.array_max(x["secrets"]["end"]), F.octet_length(x["data"])))
 
-    masked = F.aggregate("secrets", F.struct(F.lit(-1).alias("at"), F.lit("").alias("out")), step,
-                         lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
-    whole = docs.select(F.struct("*").alias("document"), F.col("text").cast("string"))  # so that no name can clash
-    result = find_secrets(whole, rules).withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(text))
-    return result.select(*[text.alias(c) if c == "text" else F.col("document").getField(c).alias(c) for c in docs.columns])
+    text = F.col("text")
+    found = find_secrets(docs.select(F.struct("*").alias("document"), text.cast("string")), rules, F.octet_length)  # so that no name can clash
+    whole = F.struct(text.cast("binary").alias("data"), "secrets")
+    result = found.select("document", F.when(F.size("secrets") > 0, _with(whole, masked)).otherwise(text).alias("text"))
+    return result.select(*[text if c == "text" else F.col("document").getField(c).alias(c) for c in docs.columns])
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
