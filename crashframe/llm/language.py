@@ -175,7 +175,7 @@ def predicted(model: LanguageModel, text: Column, docs: DataFrame) -> Column:
         scorer = _scorer(key, shared)
         return pd.DataFrame([scorer.predict(t) for t in texts], columns=["lang", "score"])
 
-    return predict(text)
+    return predict.asNondeterministic()(text)  # so that a filter on the result doesn't run it twice
 
 
 def identify_languages(docs: DataFrame, held_out: Column) -> DataFrame:

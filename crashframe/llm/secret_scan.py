@@ -186,7 +186,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, measure: Call
     spans = [F.when(is_candidate(F.col("postings"), rule), rule_spans(text, rule, i, measure)).otherwise(F.array().cast(f"array<{SPAN}>"))
              for i, rule in enumerate(rules)]
     whole = docs.select(F.struct("*").alias("document"), F.col("text").cast("string"))  # so that no name can clash
-    found = (whole.withColumn("postings", trigram_postings(F.lower(text), rules))
+    found = (whole.withColumn("lowered", F.lower(text)).withColumn("postings", trigram_postings(F.col("lowered"), rules))
              .select("document", F.array_sort(F.concat(*spans)).alias("secrets")))
     return found.select(*[F.col("document").getField(c).alias(c) for c in docs.columns if c != "secrets"], "secrets")
 
