@@ -7,7 +7,7 @@ row is turned into one row per column with ``stack``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashframe.functions import is_valid_vin, strip_space
@@ -33,6 +33,11 @@ GROUP BY 1 HAVING count(DISTINCT CRASH_ID) >= 2
 """
 
 
+def _named(column: str) -> Column:
+    """The column of exactly this name, whatever characters it has."""
+    return F.col(f"`{column.replace('`', '``')}`")
+
+
 def unit_version_conflicts(t: CrashTables) -> DataFrame:
     """Units with two or more distinct rows, and which columns differ between them.
 
@@ -46,12 +51,11 @@ def unit_version_conflicts(t: CrashTables) -> DataFrame:
     multi = units.groupBy(*K).count().where(F.col("count") >= 2).select(*K)
     units = units.join(multi, K, "left_semi")
     aggs = [F.count(F.lit(1)).alias("versions")]
-    for c in others:
-        aggs.append(((F.min(c) != F.max(c))
-                     | (flag_any(F.col(c).isNull()) & flag_any(F.col(c).isNotNull())))
-                    .alias(f"_d_{c}"))
+    for i, c in enumerate(others):
+        v = _named(c)
+        aggs.append(((F.min(v) != F.max(v)) | (flag_any(v.isNull()) & flag_any(v.isNotNull()))).alias(f"_d_{i}"))
     grouped = units.groupBy(*K).agg(*aggs)
-    names = F.array(*[F.when(F.coalesce(F.col(f"_d_{c}"), F.lit(False)), F.lit(c)) for c in others])
+    names = F.array(*[F.when(F.coalesce(F.col(f"_d_{i}"), F.lit(False)), F.lit(c)) for i, c in enumerate(others)])
     return grouped.select(*K, "versions", F.array_compact(names).alias("differing_columns"))
 
 
@@ -102,7 +106,7 @@ def _profile_table(df: DataFrame, table: str) -> DataFrame | None:
         return None
     aggs = []
     for i, c in enumerate(cols):
-        v = F.col(c)
+        v = _named(c)
         aggs += [
             F.count_if(v.isNull()).alias(f"n{i}"),
             F.count_if(v == "NA").alias(f"a{i}"),
@@ -111,9 +115,8 @@ def _profile_table(df: DataFrame, table: str) -> DataFrame | None:
             F.count_if(v != F.upper(strip_space(v))).alias(f"r{i}"),
         ]
     wide = df.agg(*aggs)
-    args = ", ".join(f"'{c}', n{i}, a{i}, u{i}, b{i}, r{i}" for i, c in enumerate(cols))
-    stacked = wide.selectExpr(
-        f"stack({len(cols)}, {args}) AS (column_name, {', '.join(PROFILE_MEASURES)})")
+    args = [x for i, c in enumerate(cols) for x in (F.lit(c), *[F.col(f"{m}{i}") for m in "naubr"])]
+    stacked = wide.select(F.stack(F.lit(len(cols)), *args).alias("column_name", *PROFILE_MEASURES))
     return stacked.select(F.lit(table).alias("table_name"), "column_name", *PROFILE_MEASURES)
 
 

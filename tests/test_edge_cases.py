@@ -198,3 +198,15 @@ def test_empty_tables(spark):
                 an.makes_ranked_by_casualties, an.top_ethnicity_by_body_style,
                 an.top_alcohol_zip_codes, an.top_speeding_makes):
         assert rows(job(t)) == []
+
+
+def test_quality_jobs_take_any_column_name(spark):
+    from crashframe.plans import quality
+    from crashframe.sources.tables import CrashTables
+
+    t = tables(spark, units=[{"CRASH_ID": 1, "UNIT_NBR": 1, "VIN": "x"}])
+    frames = {name: t.raw(name) for name in t.names}
+    frames["units"] = frames["units"].selectExpr("*", "explode(array('NA', 'it''s')) AS `A.'B`")
+    profile = {r.column_name: r for r in quality.placeholder_profile(CrashTables(frames)).where("table_name = 'units'").collect()}
+    assert profile["A.'B"].na_rows == 1
+    assert [r.differing_columns for r in quality.unit_version_conflicts(CrashTables(frames)).collect()] == [["A.'B"]]
