@@ -1,17 +1,15 @@
-"""Scan of whole texts for credentials, with a trigram index in front of the rules.
+"""Scan of whole texts for credentials, with an inverted trigram index in front of the rules.
 
 Every rule is a regular expression.  From it follows a Boolean query over
-three-letter pieces that any match must contain.  The index notes for each
-document which of the queried trigrams occur in it, so the posting lists of
-the documents in a partition are intersected in place and no text is shuffled.
-Only documents that satisfy a rule's query are searched with its expression;
-a rule without mandatory trigrams is run on all of them.  Everything here is
-DataFrame functions.
+three-letter pieces that any match must contain.  The index lists, for each
+queried trigram, the texts that contain it; a rule's query is answered by
+intersecting and uniting these lists.  Only the texts it leaves are searched
+with the rule's expression.  A rule without mandatory trigrams is run on all
+texts.  Everything here is DataFrame functions.
 """
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -20,8 +18,12 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashframe.llm.tables import joinable, stored
+
 #: Sets of possible literals larger than this are not followed any further.
 MAX_LITERALS = 32
+#: Entries that all posting lists of a block have together, on average: 4 MB.
+BLOCK_ENTRIES = 500_000
 MASK = "[secret]"
 
 
@@ -38,7 +40,7 @@ class Rule:
 BASE_RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8, 2),
     Rule("access", r"AKIA[A-Z0-9]+", 16),
-    Rule("hex", r"[0-9a-f]+", 32),
+    Rule("hex", r"[0-9a-f]{32,}"),
 )
 #: Forms of keys and tokens that their issuers publish.
 ISSUER_RULES = (
@@ -106,21 +108,35 @@ def trigram_query(pattern: str) -> Query:
     return clauses
 
 
-def trigram_postings(lowered: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """The index entry of a lower-case text: for each trigram that any rule's query names, whether it occurs."""
-    names = sorted({t for rule in rules for clause in trigram_query(rule.pattern) for option in clause for t in option})
-    return F.struct(*[F.contains(lowered, F.lit(t)).alias(_field(t)) for t in names], F.lit(True).alias("any"))
+def posting_lists(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The inverted index of all whole texts: ``trigram``, ``block`` and ``texts``, those that contain it in any letter case.
 
+    Only trigrams that a rule's query names are listed.  A text is known by a
+    64-bit hash, so copies share one entry, and texts that share a hash by
+    chance are only searched needlessly.  The hash also deals texts out to
+    blocks, whose number follows from that of the entries, so a frequent
+    trigram has many lists of limited length.
+    """
+    names = sorted({t for rule in rules for clause in trigram_query(rule.pattern) for option in clause for t in option})
+    queried = F.array(*map(F.lit, names)).cast("array<string>")
+    contained = _with(F.lower("text"), lambda lowered: F.filter(queried, lambda t: F.contains(lowered, t)))
+    entries = stored(docs.select(F.xxhash64("text").alias("hash"), F.explode(contained).alias("trigram")), "trigrams")
+    blocks = entries.count() // BLOCK_ENTRIES + 1
+    return entries.groupBy("trigram", F.pmod("hash", F.lit(blocks)).alias("block")).agg(F.collect_set("hash").alias("texts"))
 
-def _field(trigram: str) -> str:
-    return "t" + trigram.encode().hex()
 
+def candidate_texts(postings: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``hash`` of each text that satisfies the query of some rule, and the places of these rules as ``ranks``."""
+    def texts(rule: Rule) -> Column:
+        clauses = [reduce(F.array_union, [reduce(F.array_intersect, [F.coalesce(F.col("lists")[t], F.array().cast("array<bigint>"))
+                                                                     for t in sorted(option)]) for option in clause])
+                   for clause in trigram_query(rule.pattern)]
+        return reduce(F.array_intersect, clauses)
 
-def is_candidate(postings: Column, rule: Rule) -> Column:
-    """Whether the trigrams of a text allow a match of the rule."""
-    clauses = [reduce(operator.or_, [reduce(operator.and_, [postings[_field(t)] for t in sorted(option)])
-                                     for option in clause]) for clause in trigram_query(rule.pattern)]
-    return reduce(operator.and_, clauses, postings["any"])
+    lists = F.map_from_entries(F.collect_list(F.struct("trigram", "texts"))).alias("lists")
+    found = [F.struct(F.lit(i).alias("rank"), texts(rule).alias("texts")) for i, rule in enumerate(rules) if trigram_query(rule.pattern)]
+    return (postings.groupBy("block").agg(lists).select(F.inline(F.array(*found)))
+            .select("rank", F.explode("texts").alias("hash")).groupBy("hash").agg(F.collect_set("rank").alias("ranks")))
 
 
 SPAN = "struct<start:int,rank:int,kind:string,end:int>"
@@ -167,10 +183,11 @@ def rule_spans(text: Column, rule: Rule, rank: int, measure: Callable[[Column],
         return F.transform(F.filter(placed, lambda s: s["value"] >= rule.min_length),
                            lambda s: F.struct(*[s[c].alias(c) for c in ("start", "rank", "kind", "end")]))
 
-    found = F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)), measure)
-    values = F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)), F.char_length)
-    pieces = F.transform(F.split(text, rule.pattern, -1), measure)  # one more than matches
-    matches = F.filter(F.arrays_zip(found.alias("width"), values.alias("value"), pieces.alias("gap")), lambda m: m["width"].isNotNull())
+    found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
+    values = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)) if rule.group else found
+    pieces = F.split(text, rule.pattern, -1)  # one more than matches
+    matches = F.transform(F.filter(F.arrays_zip(found.alias("match"), values.alias("value"), pieces.alias("gap")), lambda m: m["match"].isNotNull()),
+                          lambda m: F.struct(measure(m["match"]).alias("width"), F.char_length(m["value"]).alias("value"), measure(m["gap"]).alias("gap")))
     return _with(matches, spans)
 
 
@@ -182,12 +199,19 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, measure: Call
     and empty texts have none.  A column that is already called ``secrets`` is
     replaced.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    spans = [F.when(is_candidate(F.col("postings"), rule), rule_spans(text, rule, i, measure)).otherwise(F.array().cast(f"array<{SPAN}>"))
-             for i, rule in enumerate(rules)]
-    whole = docs.select(F.struct("*").alias("document"), F.col("text").cast("string"))  # so that no name can clash
-    found = (whole.withColumn("lowered", F.lower(text)).withColumn("postings", trigram_postings(F.col("lowered"), rules))
-             .select("document", F.array_sort(F.concat(*spans)).alias("secrets")))
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    whole = docs.select(F.struct("*").alias("document"), text)  # so that no name can clash
+    if any(trigram_query(rule.pattern) for rule in rules):
+        candidates = joinable(candidate_texts(posting_lists(docs.select(text), rules), rules))
+        whole = whole.withColumn("hash", F.xxhash64("text")).join(candidates, "hash", "left")
+
+    def spans(rule: Rule, rank: int) -> Column:
+        found = rule_spans(F.col("text"), rule, rank, measure)
+        if not trigram_query(rule.pattern):
+            return found
+        return F.when(F.array_contains("ranks", rank), found).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+    found = whole.select("document", F.array_sort(F.concat(*[spans(rule, i) for i, rule in enumerate(rules)])).alias("secrets"))
     return found.select(*[F.col("document").getField(c).alias(c) for c in docs.columns if c != "secrets"], "secrets")
 
 
