@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashframe.llm.batches import map_rows
+from crashframe.llm.batches import map_rows, per_worker
 
 #: How a byte-level BPE with the standard expression divides a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -134,13 +133,8 @@ def reusable_spans(text: str, average: int = AVERAGE_CHUNK) -> list[tuple[int, i
     return list(zip(places[first[whole]].tolist(), places[last[whole]].tolist()))
 
 
-@lru_cache(maxsize=2)
-def tokenizer_of(definition: str) -> Tokenizer:
-    return Tokenizer(definition)
-
-
 def read_definition(tokenizer_path: str) -> str:
-    """The contents of a ``tokenizer.json``, which goes to the tasks with their code."""
+    """The contents of a ``tokenizer.json``, which are sent to the tasks."""
     with open(tokenizer_path, encoding="utf-8") as file:
         return file.read()
 
@@ -151,10 +145,10 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     Nothing is shuffled.  Repeated rows are encoded like any others, and an
     empty table gives an empty result.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
+    shared = per_worker(docs.sparkSession, Tokenizer, read_definition(tokenizer_path))
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokenizer = tokenizer_of(definition.value)
+        tokenizer = shared.value.get()
         tokens = [tokenizer.encode(text or "") for text in batch.column(1).to_pylist()]
         ends = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
         values = np.concatenate([*tokens, np.empty(0, np.uint32)]).astype(np.int32)
@@ -167,10 +161,10 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Adds ``text``, decoded from ``tokens``, to ``doc_id`` and ``tokens``."""
-    definition = encoded.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
+    shared = per_worker(encoded.sparkSession, Tokenizer, read_definition(tokenizer_path))
 
     def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokenizer = tokenizer_of(definition.value)
+        tokenizer = shared.value.get()
         texts = [tokenizer.decode(t.values.to_numpy()) if t.is_valid else None for t in batch.column(1)]
         return pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "tokens", "text"])
 

@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from functools import lru_cache
-from uuid import uuid4
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashframe.llm.batches import per_worker
 from crashframe.llm.tables import stored
 
 #: Labelled documents of a language that training reads at most, about.
@@ -28,7 +27,7 @@ LONGEST_NGRAM = 4
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Unseen words whose scores a Python worker keeps.
-KEPT_SCORES = 200_000
+KEPT_SCORES = 50_000
 
 
 class LanguageModel:
@@ -44,7 +43,6 @@ class LanguageModel:
             self.ngrams.append((size, index))
             scores.append(table)
         self._ngram_scores = scores
-        self.key = uuid4().hex
 
     @staticmethod
     def _table(counters: list[Counter]) -> tuple[dict[str, int], np.ndarray]:
@@ -160,19 +158,13 @@ def train(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> LanguageModel:
     return LanguageModel(counts(words.where(F.col("n") >= MIN_COUNT)), counts(pieces))
 
 
-@lru_cache(maxsize=1)
-def _scorer(key: str, broadcast) -> Scorer:
-    return Scorer(broadcast.value)
-
-
 def predicted(model: LanguageModel, text: Column, docs: DataFrame) -> Column:
     """Column with the struct ``lang``, ``score`` for each whole text of ``docs``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    key = model.key
+    shared = per_worker(docs.sparkSession, Scorer, model)
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        scorer = _scorer(key, shared)
+        scorer = shared.value.get()
         return pd.DataFrame([scorer.predict(t) for t in texts], columns=["lang", "score"])
 
     return predict.asNondeterministic()(text)  # so that a filter on the result doesn't run it twice

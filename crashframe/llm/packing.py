@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashframe.llm import bpe
-from crashframe.llm.batches import ROWS_AT_ONCE
+from crashframe.llm.batches import ROWS_AT_ONCE, per_worker
 from crashframe.llm.tables import stored
 
 SEQUENCE_TOKENS = 2048
@@ -76,10 +76,10 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOK
     ``start`` (tokens before it), ``length``, ``tokens``, and ``task`` and
     ``number``, which count the pieces of one length.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(bpe.read_definition(tokenizer_path))
+    shared = per_worker(docs.sparkSession, bpe.Tokenizer, bpe.read_definition(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, task, seen = bpe.tokenizer_of(definition.value), TaskContext.get().partitionId(), Counter()
+        tokenizer, task, seen = shared.value.get(), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 ids, texts = batch.slice(at, ROWS_AT_ONCE).columns
