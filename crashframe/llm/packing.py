@@ -29,6 +29,8 @@ from crashframe.llm.batches import ROWS_AT_ONCE, per_worker
 from crashframe.llm.tables import stored
 
 SEQUENCE_TOKENS = 2048
+#: Counts of pieces per length and task that are sent to all executors, some 30 MB; more are joined by shuffling.
+MAX_BROADCAST_COUNTS = 300_000
 #: Token that ends every document.
 END = np.zeros(1, np.uint32)
 
@@ -116,7 +118,8 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     histogram = {r["length"]: r["pieces"] for r in counts.groupBy("length").agg(F.sum("pieces").alias("pieces")).collect()}
     plan = pd.DataFrame(plan_places(histogram, size), columns=["length", "first", "next", "sequence", "each", "place"])
     plan = pieces.sparkSession.createDataFrame(plan, "length long, first long, next long, sequence long, each long, place long")
-    ranked = pieces.join(counts.drop("pieces"), ["length", "task"]).withColumn("rank", F.col("before") + F.col("number"))
+    few = counts.count() <= MAX_BROADCAST_COUNTS  # their compressed files would look small enough for much longer
+    ranked = pieces.join(counts.drop("pieces").hint("broadcast" if few else "merge"), ["length", "task"]).withColumn("rank", F.col("before") + F.col("number"))
     placed = ranked.join(F.broadcast(plan), "length").where((F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("next")))
     within = F.col("rank") - F.col("first")
     return placed.select(*[c for c in pieces.columns if c not in ("task", "number")],

@@ -82,5 +82,13 @@ def test_report_has_checksums_of_the_pieces(spark, sf0001):
     assert {(r.doc_id, r.piece): r.ids_crc32 for r in packing.packing_report(df, PATH).collect()} == want
 
 
+def test_many_counts_are_joined_by_shuffling(spark, monkeypatch):
+    df = spark.createDataFrame([(i, "word " * (i % 90)) for i in range(400)], "doc_id long, text string").repartition(3)
+    monkeypatch.setattr(packing, "MAX_BROADCAST_COUNTS", 0)
+    packed = packing.pack_documents(df, PATH, 64)
+    assert "SortMergeJoin" in packed._jdf.queryExecution().toString()
+    check(df, packed.collect(), 64)
+
+
 def test_no_documents(spark):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0
