@@ -25,13 +25,15 @@ from pyspark.sql import functions as F
 
 from crashframe.llm.batches import map_rows, per_worker
 
-#: How a byte-level BPE with the standard expression divides a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How a byte-level BPE with the standard expression divides a text before merging; runs that end only one way never backtrack.
+SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 #: Runs of white space too long for that expression, which looks back through them character by character.
 LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
 AVERAGE_CHUNK = 1024
 #: Characters of text whose tokens a Python worker keeps for reuse.
 KEPT_CHARS = 16_000_000
+#: Tokens decoded at a time, which bounds the memory that a very long text takes.
+DECODED_AT_ONCE = 1 << 16
 
 
 def _byte_of_symbol() -> dict[str, int]:
@@ -56,7 +58,11 @@ class Tokenizer:
         ranks = {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
         self._encoding = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self._special = set(special)
-        self._bytes = {i: t for t, i in ranks.items()} | {i: t.encode() for t, i in special.items()}
+        by_id = {i: t for t, i in ranks.items()} | {i: t.encode() for t, i in special.items()}
+        entries = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
+        self._bytes = np.frombuffer(b"".join(entries), np.uint8)
+        self._lengths = np.array([len(t) for t in entries])
+        self._starts = np.cumsum(self._lengths) - self._lengths
         self._known: dict[str, np.ndarray] = {}
         self._kept = 0
 
@@ -102,7 +108,14 @@ class Tokenizer:
 
     def decode(self, tokens: np.ndarray) -> str:
         """The text of a token sequence; broken characters become U+FFFD."""
-        return b"".join(map(self._bytes.__getitem__, tokens.tolist())).decode("utf-8", "replace")
+        parts = [self._bytes_of(tokens[i:i + DECODED_AT_ONCE]) for i in range(0, len(tokens), DECODED_AT_ONCE)]
+        return b"".join(parts).decode("utf-8", "replace")
+
+    def _bytes_of(self, tokens: np.ndarray) -> bytes:
+        """The bytes of all tokens, copied from the vocabulary at once."""
+        lengths = self._lengths[tokens]
+        ends = np.cumsum(lengths)
+        return self._bytes[np.repeat(self._starts[tokens] - ends + lengths, lengths) + np.arange(ends[-1])].tobytes()
 
 
 def chunk_starts(codes: np.ndarray, average: int) -> np.ndarray:
@@ -174,7 +187,8 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 def token_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Token count and SHA-256 digests of the tokens and the decoded text, per document."""
     decoded = decode_documents(encode_documents(docs, tokenizer_path), tokenizer_path)
+    listed = F.to_json("tokens")  # [1,2,3], much faster than a text for each number
     return decoded.select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("tokens").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(F.substring(listed, F.lit(2), F.length(listed) - 2), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
