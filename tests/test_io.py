@@ -168,6 +168,16 @@ def test_reused_delivery_ids_lose_no_rows(spark, sf0001, tmp_path):
     assert stored_count(spark, store, "units") == units.distinct().count()
 
 
+def test_repeated_delivery_adds_nothing_when_joins_shuffle(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a", None), (1, None, "a"), (1, "a", None)], "CRASH_ID long, CHARGE string, CITATION_NBR string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        added = [merge_delivery(spark, str(tmp_path), "charges", rows, name) for name in ("one", "two", "two")]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert added == [2, 0, 0] and same_bag(stored_rows(spark, str(tmp_path), "charges"), rows.distinct())
+
+
 def test_deliveries_write_few_files(spark, tmp_path):
     from crashframe.sources import merge
 
