@@ -21,10 +21,12 @@ TYPES = ("int", "bigint", "double", "timestamp")
 
 
 def _unfit(value: Column) -> Column:
-    """Bits of the types that a text cannot be read as."""
+    """Bits of the types that a text cannot be read as; most texts are told by their first character or length."""
     digits = F.when(value.rlike(INTEGER), F.regexp_replace(value, r"^([+-]?)0+(?=[0-9])", "$1"))
     number = F.when(F.length(digits) <= 20, digits).cast("decimal(20,0)")
-    return (F.when(number.between(-(2**31), 2**31 - 1), F.lit(0b1000))
+    return (F.when(~F.substring(value, 1, 1).between("+", "9"), F.lit(0b1111))
+            .when((F.length(value) < 10) & value.rlike(INTEGER), F.lit(0b1000))
+            .when(number.between(-(2**31), 2**31 - 1), F.lit(0b1000))
             .when(number.between(-(2**63), 2**63 - 1), F.lit(0b1001))
             .when(value.rlike(DECIMAL), F.lit(0b1011))
             .when(value.rlike(MOMENT) & value.try_cast("timestamp_ntz").isNotNull(), F.lit(0b0111))
