@@ -12,6 +12,9 @@ from crashframe.operators.keyed import flag_any, mark_known
 from crashframe.schema import COLUMN_TYPES, PERSON_KEY, TABLE_NAMES, UNIT_KEY
 from crashframe.sources.tables import CrashTables
 
+#: Keys sent to all executors at most, some 20 MB.
+MAX_BROADCAST_KEYS = 1_000_000
+
 # Texts that stand for a missing value, in every column and in single ones.
 PLACEHOLDERS = ("", "NA", "UNKNOWN")
 CODE_PLACEHOLDERS = {"VEH_LIC_STATE_ID": ("98", "99"), "VEH_COLOR_ID": ("98", "99")}
@@ -39,6 +42,21 @@ def tidy(df: DataFrame) -> DataFrame:
     return df.select(*columns).distinct()
 
 
+def _mark_known(rows: DataFrame, keys: list[str], units: DataFrame, path: str) -> DataFrame:
+    """Every row with ``_known``: whether ``units`` has its keys.
+
+    The few keys without units are stored in ``path`` and sent to all tasks, so
+    that the rows themselves stay where they are; only if there are very many do
+    the rows have to be shuffled.
+    """
+    rows.select(*keys).distinct().join(units.select(*keys).distinct(), keys, "left_anti").write.mode("overwrite").parquet(path)
+    unmatched = rows.sparkSession.read.parquet(path).select(*[F.col(c).alias(f"_{c}") for c in keys], F.lit(False).alias("_known"))
+    if unmatched.count() > MAX_BROADCAST_KEYS:
+        return mark_known(rows, keys, units, "_known")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys]
+    return rows.join(F.broadcast(unmatched), same, "left").select(*map(_quoted, rows.columns), F.coalesce("_known", F.lit(True)).alias("_known"))
+
+
 def clean_crash_tables(t: CrashTables, out_dir: str) -> DataFrame:
     """Write the clean tables, and apart from them the rows whose unit or crash is unknown.
 
@@ -57,7 +75,7 @@ def clean_crash_tables(t: CrashTables, out_dir: str) -> DataFrame:
         else:
             tidy(t.raw(name)).write.mode("overwrite").parquet(tidied)
             keys = ["CRASH_ID"] if name == "damages" else list(UNIT_KEY)
-            rows = mark_known(units.sparkSession.read.parquet(tidied), keys, units, "_known")
+            rows = _mark_known(units.sparkSession.read.parquet(tidied), keys, units, f"{out_dir.rstrip('/')}/unmatched/{name}")
             rows.where("_known").drop("_known").write.mode("overwrite").parquet(clean)
             reason = F.lit(f"{', '.join(keys)} not in units")
             rows.where("NOT _known").drop("_known").withColumn("reason", reason).write.mode("overwrite").parquet(aside)
