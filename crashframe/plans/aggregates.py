@@ -52,7 +52,7 @@ FROM (SELECT DISTINCT * FROM units) GROUP BY 1, 2
 
 def injuries_by_state(t: CrashTables) -> DataFrame:
     """Sums of injuries and deaths over distinct unit rows per registration state."""
-    return (t.distinct("units").groupBy("VEH_LIC_STATE_ID")
+    return (t.distinct("units", ["VEH_LIC_STATE_ID", "TOT_INJRY_CNT", "DEATH_CNT"]).groupBy("VEH_LIC_STATE_ID")
             .agg(F.sum("TOT_INJRY_CNT").alias("total_injuries"),
                  F.sum("DEATH_CNT").alias("total_deaths")))
 

@@ -210,3 +210,8 @@ def test_quality_jobs_take_any_column_name(spark):
     profile = {r.column_name: r for r in quality.placeholder_profile(CrashTables(frames)).where("table_name = 'units'").collect()}
     assert profile["A.'B"].na_rows == 1
     assert [r.differing_columns for r in quality.unit_version_conflicts(CrashTables(frames)).collect()] == [["A.'B"]]
+
+
+def test_distinct_rows_keep_their_number_with_few_columns(spark):
+    rows = [{"CRASH_ID": 1, "VIN": "a"}, {"CRASH_ID": 1, "VIN": "a"}, {"CRASH_ID": 1, "VEH_MOD_ID": "a"}, {"CRASH_ID": 1, "VEH_COLOR_ID": "a"}]
+    assert tables(spark, units=rows).distinct("units", ["CRASH_ID"]).count() == 3
