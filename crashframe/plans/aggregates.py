@@ -111,7 +111,7 @@ SELECT VEH_MAKE_ID, CAST(count(DISTINCT VIN) AS BIGINT) AS vin_count FROM units
 
 def state_death_rank_slice(t: CrashTables, lo: int = 1, hi: int = 10) -> DataFrame:
     """States numbered by total unit deaths (null totals last), numbers lo..hi."""
-    per_state = (t.distinct("units").groupBy("VEH_LIC_STATE_ID")
+    per_state = (t.distinct("units", ["VEH_LIC_STATE_ID", "DEATH_CNT"]).groupBy("VEH_LIC_STATE_ID")
                  .agg(F.sum("DEATH_CNT").alias("total_deaths")))
     order = [F.col("total_deaths").desc_nulls_last(), F.col("VEH_LIC_STATE_ID").asc_nulls_first()]
     return rank_slice(per_state, order, lo, hi, "rank_nbr")
