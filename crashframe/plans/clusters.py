@@ -40,12 +40,12 @@ def crash_cluster_summary(t: CrashTables) -> DataFrame:
     the join never fans out.
     """
     members = vehicle_crash_clusters(t).select("CRASH_ID", "cluster_id", "cluster_size")
-    units = t.distinct("units").join(members, "CRASH_ID")
+    units = t.distinct("units", ["CRASH_ID", "UNIT_NBR", "DEATH_CNT"]).join(members, "CRASH_ID")
     per_unit = (units.groupBy("cluster_id", "cluster_size", "CRASH_ID", "UNIT_NBR")
                 .agg(F.sum("DEATH_CNT").alias("_d")))
     totals = (per_unit.groupBy("cluster_id", "cluster_size")
               .agg(F.count(F.lit(1)).alias("units"), F.sum("_d").alias("deaths")))
-    vins = (units.where(is_valid_vin("VIN")).select("cluster_id", "VIN", "CRASH_ID").distinct()
+    vins = (t.raw("units").where(is_valid_vin("VIN")).select("CRASH_ID", "VIN").distinct().join(members, "CRASH_ID")
             .groupBy("cluster_id", "VIN").agg(F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") >= 2).groupBy("cluster_id").agg(F.count(F.lit(1)).alias("linking_vins")))
     return (totals.join(vins, "cluster_id", "left")
