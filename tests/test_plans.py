@@ -104,3 +104,15 @@ def test_speeding_makes_aggregate_units_and_charges_once(spark, sf001):
     final = _formatted(df).split("== Initial Plan ==")[0].split("\n\n")[0]
     scans = [line for line in final.splitlines() if "Scan parquet" in line]
     assert len(scans) == 4, final  # units for the top lists, units to qualify, charges, persons
+
+
+def _before_shuffle(df) -> str:
+    """The part of a plan that runs where the rows are read."""
+    plan = _plan(df)
+    return plan[plan.rindex("Exchange"):]
+
+
+def test_rows_are_dealt_out_before_they_are_compared(spark, sf0001):
+    units = load_crash_tables(spark, sf0001)
+    for df in (units.distinct("units"), units.distinct("units", ["CRASH_ID"])):
+        assert "Aggregate" not in _before_shuffle(df) and "Sort" not in _before_shuffle(df)
