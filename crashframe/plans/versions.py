@@ -2,9 +2,7 @@
 
 Amended unit rows are delivered after the rows they correct.  Each row gets
 a delivery sequence number and, per (CRASH_ID, UNIT_NBR), the row with the
-highest number wins: an upsert by crash and unit number.  The choice is one
-``max_by`` aggregate with a map-side partial step, so a unit with very many
-versions is reduced inside each task before the shuffle.
+highest number wins: an upsert by crash and unit number.
 """
 
 from __future__ import annotations
@@ -21,10 +19,13 @@ K = list(UNIT_KEY)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """Per key, the whole row with the largest ``order_col`` (that column dropped)."""
-    cols = [c for c in df.columns if c != order_col]
-    best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order_col)).alias("_row")
-    return df.groupBy(*keys).agg(best).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    """Per key, the whole row with the largest ``order_col`` (that column dropped).
+
+    It is the row that none follows.  Rows are sorted after they are dealt out by
+    key; an aggregate would sort whole files of them in one task's memory first.
+    """
+    following = F.lead(F.lit(True)).over(Window.partitionBy(*keys).orderBy(order_col))
+    return df.withColumn("_followed", following).where(F.col("_followed").isNull()).drop("_followed", order_col)
 
 
 def newest_units(versions: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from crashframe.plans.versions import latest_per_key
 from crashframe.sources.tables import CrashTables, load_crash_tables
 from tests.helpers import rows
 from tests.test_oracles import PAIRS
@@ -114,5 +115,5 @@ def _before_shuffle(df) -> str:
 
 def test_rows_are_dealt_out_before_they_are_compared(spark, sf0001):
     units = load_crash_tables(spark, sf0001)
-    for df in (units.distinct("units"), units.distinct("units", ["CRASH_ID"])):
+    for df in (units.distinct("units"), units.distinct("units", ["CRASH_ID"]), latest_per_key(units.raw("units"), ["CRASH_ID"], "VIN")):
         assert "Aggregate" not in _before_shuffle(df) and "Sort" not in _before_shuffle(df)
