@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from crashframe.plans.revisions import label_changes_by_year
 from crashframe.plans.versions import latest_per_key
 from crashframe.sources.tables import CrashTables, load_crash_tables
 from tests.helpers import rows
@@ -117,3 +118,13 @@ def test_rows_are_dealt_out_before_they_are_compared(spark, sf0001):
     units = load_crash_tables(spark, sf0001)
     for df in (units.distinct("units"), units.distinct("units", ["CRASH_ID"]), latest_per_key(units.raw("units"), ["CRASH_ID"], "VIN")):
         assert "Aggregate" not in _before_shuffle(df) and "Sort" not in _before_shuffle(df)
+
+
+def test_labels_are_counted_after_one_shuffle_of_the_rows(spark, sf0001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        units, crashes = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("units", "crashes"))
+        assert _plan(label_changes_by_year({"units": units}, crashes)).count("hashpartitioning(CRASH_ID") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
