@@ -35,7 +35,9 @@ def mistyped_vins(units: DataFrame) -> DataFrame:
     shortened = F.transform(F.sequence(F.lit(1), F.char_length("VIN")), lambda i: F.concat(
         F.substring("VIN", F.lit(1), i - 1), F.substring("VIN", i + 1, F.char_length("VIN"))))
     entries = F.array_distinct(F.concat(F.array("VIN"), shortened))
-    index = (vins.select("VIN", "crashes", F.explode(entries).alias("entry")).groupBy("entry")
+    # Hashes of the entries are shorter, and numbers that meet by chance are no slip apart.
+    index = (vins.select("VIN", "crashes", F.explode(F.transform(entries, lambda e: F.xxhash64(e))).alias("entry"))
+             .repartition("entry").groupBy("entry")
              .agg(F.collect_list(F.struct("VIN", "crashes")).alias("vins")).where(F.size("vins") > 1))
     return (index.select("vins", F.explode("vins").alias("one"))
             .select("one", F.explode(F.filter("vins", lambda o: (o["VIN"] > F.col("one.VIN")) & _one_slip(F.col("one.VIN"), o["VIN"]))).alias("other"))

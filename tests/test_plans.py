@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from crashframe.plans.revisions import label_changes_by_year
+from crashframe.plans.vehicles import mistyped_vins
 from crashframe.plans.versions import latest_per_key
 from crashframe.sources.tables import CrashTables, load_crash_tables
 from tests.helpers import rows
@@ -128,3 +129,8 @@ def test_labels_are_counted_after_one_shuffle_of_the_rows(spark, sf0001):
         assert _plan(label_changes_by_year({"units": units}, crashes)).count("hashpartitioning(CRASH_ID") == 2
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_numbers_are_gathered_only_after_the_shuffle(spark, sf0001):
+    plan = _plan(mistyped_vins(spark.read.parquet(f"{sf0001}/units.parquet").select("CRASH_ID", "VIN")))
+    assert "Aggregate" not in plan[plan.index("hashpartitioning(entry"):].split("Generate")[0]
