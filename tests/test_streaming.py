@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from crashframe.plans.analyses import STANDARD_ANALYSES
 from crashframe.sources.sink import same_bag
 from crashframe.sources.tables import load_crash_tables
+from crashframe.streaming import common
 from crashframe.streaming import persons as sp
 from crashframe.streaming import report as sr
 from crashframe.streaming import units as su
@@ -106,3 +107,11 @@ def test_live_report_holds_every_answer_after_restarts(spark, sf0001, arrivals,
     for name, analysis in STANDARD_ANALYSES.items():
         assert same_bag(sr.current_result(spark, str(tmp_path / "work"), name), analysis(tables)), name
     assert sr.current_report(spark, str(tmp_path / "work")).count() == len(STANDARD_ANALYSES)
+
+
+def test_waiting_files_are_taken_in_batches_of_bounded_size(spark, arrivals, tmp_path, monkeypatch):
+    source, deliveries = arrivals("units", first=4)
+    deliveries[0]()
+    monkeypatch.setattr(common, "BATCH_BYTES", 1)
+    query = su.stream_units_dedup(spark, source, str(tmp_path / "store"), str(tmp_path / "ck"))
+    assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 4
