@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from crashframe.operators.keyed import distinct_rows
 from crashframe.plans.revisions import label_changes_by_year
 from crashframe.plans.vehicles import mistyped_vins
 from crashframe.plans.versions import latest_per_key
@@ -116,8 +117,8 @@ def _before_shuffle(df) -> str:
 
 
 def test_rows_are_dealt_out_before_they_are_compared(spark, sf0001):
-    units = load_crash_tables(spark, sf0001)
-    for df in (units.distinct("units"), units.distinct("units", ["CRASH_ID"]), latest_per_key(units.raw("units"), ["CRASH_ID"], "VIN")):
+    units = load_crash_tables(spark, sf0001).raw("units")
+    for df in (distinct_rows(units), latest_per_key(units, ["CRASH_ID"], "VIN")):
         assert "Aggregate" not in _before_shuffle(df) and "Sort" not in _before_shuffle(df)
 
 
