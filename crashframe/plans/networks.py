@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashframe.session import ensure_checkpoint_dir
 
 DAMPING = 0.85
-#: Largest error of a score, relative to the scores of its part of the network.
+#: Largest error of a score, relative to the score.
 TOLERANCE = 0.001
 
 
@@ -20,48 +18,65 @@ def driver_crash_network(driver_ids: DataFrame) -> DataFrame:
     A driver passes on 85% of its score, shared among its links by their
     number of common crashes.  Scores travel from drivers to their crashes and
     back, so a crash with many drivers costs no more than its rows, never all
-    of its pairs.  Drivers of a crash in which nobody had another one all score
-    1; only the rest of the network is solved, by Chebyshev's method, which needs
-    about 25 steps where passing scores on again and again takes 50.
+    of its pairs.  Drivers with a single crash all score the same there, which
+    follows from the others' scores.  So only drivers with several crashes are
+    solved for, and of these only such as meet another one send their scores.
     """
     ensure_checkpoint_dir(driver_ids.sparkSession)
+    one = F.count(F.lit(1))
     present = driver_ids.where(F.col("DRIVER_ID").isNotNull() & F.col("CRASH_ID").isNotNull()).select("DRIVER_ID", "CRASH_ID").distinct()
-    shared = present.groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("drivers")).where(F.col("drivers") > 1)
+    shared = present.groupBy("CRASH_ID").agg(one.alias("drivers")).where(F.col("drivers") > 1)
     links = present.join(shared, "CRASH_ID")
-    drivers = links.groupBy("DRIVER_ID").agg(F.count(F.lit(1)).alias("shared_crashes"), F.sum(F.col("drivers") - 1).alias("weight"))
+    drivers = links.groupBy("DRIVER_ID").agg(one.alias("shared_crashes"), F.sum(F.col("drivers") - 1).alias("weight"))
     links = links.join(drivers, "DRIVER_ID").checkpoint()
 
-    often = links.where(F.col("shared_crashes") > 1).select("CRASH_ID", "DRIVER_ID", "shared_crashes", "weight")
-    again = (often.select("CRASH_ID", "DRIVER_ID").join(often.select("CRASH_ID", F.col("DRIVER_ID").alias("other")), "CRASH_ID")
-             .where(F.col("DRIVER_ID") != F.col("other")).groupBy("DRIVER_ID", "other").agg(F.count(F.lit(1)).alias("n"))
+    often = links.where(F.col("shared_crashes") > 1)
+    often = often.join(often.groupBy("CRASH_ID").agg(one.alias("repeaters")), "CRASH_ID").checkpoint()
+    met = often.where(F.col("repeaters") > 1).select("CRASH_ID", "DRIVER_ID")
+    again = (met.join(met.select("CRASH_ID", F.col("DRIVER_ID").alias("other")), "CRASH_ID")
+             .where(F.col("DRIVER_ID") != F.col("other")).groupBy("DRIVER_ID", "other").agg(one.alias("n"))
              .where(F.col("n") > 1).groupBy("DRIVER_ID").agg(F.sum(F.col("n") - 1).alias("counted_again")))
 
-    uneven = links.join(often.select("CRASH_ID").distinct(), "CRASH_ID", "left_semi").select("CRASH_ID", "DRIVER_ID").checkpoint()
-    scores = _scores(uneven, drivers.join(uneven.select("DRIVER_ID").distinct(), "DRIVER_ID", "left_semi"))
-    return (links.select("DRIVER_ID", "shared_crashes", "weight").distinct().join(again, "DRIVER_ID", "left").join(scores, "DRIVER_ID", "left")
-            .select("DRIVER_ID", (F.col("weight") - F.coalesce("counted_again", F.lit(0))).alias("linked_drivers"), "shared_crashes",
-                    F.coalesce("score", F.lit(1.0)).alias("score")))
+    solved = _solved(often)
+    repeaters = (often.select("DRIVER_ID", "weight", "shared_crashes").distinct().join(solved, "DRIVER_ID").join(again, "DRIVER_ID", "left")
+                 .select("DRIVER_ID", (F.col("weight") - F.coalesce("counted_again", F.lit(0))).alias("linked_drivers"), "shared_crashes",
+                         (F.col("u") * F.col("weight")).alias("score")))
+    crashes = (often.select("CRASH_ID", "DRIVER_ID").join(solved, "DRIVER_ID")
+               .groupBy("CRASH_ID").agg(F.sum("u").alias("total"), one.alias("repeaters")))
+    singles = F.col("drivers") - F.col("repeaters")
+    score = F.col("weight") * (1 - DAMPING + DAMPING * F.col("total")) / (F.col("weight") - DAMPING * (singles - 1))
+    return repeaters.union(links.where(F.col("shared_crashes") == 1).join(crashes, "CRASH_ID", "left")
+                           .select("DRIVER_ID", "weight", "shared_crashes", F.coalesce(score, F.lit(1.0))))
 
 
-def _scores(links: DataFrame, drivers: DataFrame) -> DataFrame:
-    """``score`` of every driver, given the drivers of each crash and the drivers' ``weight``, the sum over their links.
+def _solved(often: DataFrame) -> DataFrame:
+    """``u``, the score per weight, of every driver with several crashes, given all links of these drivers.
 
-    Solved for the score per weight: u = (0.15 + 0.85 * sum of the neighbours' u) / weight.
-    The number of steps follows from the size of the network, so that the error stays below the tolerance.
+    The equations are u = (0.15 + 0.85 * sum of the neighbours' u) / weight.  With
+    the drivers of a single crash put in terms of the others, they become
+    u = (given + 0.85 * sum of the others' u, times the crash's ``gain``) / own.
+    Chebyshev's method solves them.  No u is further off, relative to itself, than
+    the largest part of ``given`` by which an equation fails, so this ends the steps.
     """
-    now = drivers.select("DRIVER_ID", "weight", (1 / F.col("weight")).alias("u"), F.lit(0.0).alias("before")).checkpoint()
-    count, heaviest = now.agg(F.count(F.lit(1)), F.max("weight")).first()
-    if not count:
-        return now.select("DRIVER_ID", F.lit(1.0).alias("score"))
-    gain = DAMPING / (1 + math.sqrt(1 - DAMPING**2))
-    steps = math.ceil(math.log(2 * math.sqrt(count * heaviest) / TOLERANCE) / -math.log(gain))
-    omega = 1.0
-    for step in range(1, steps + 1):
-        known = links.join(now.select("DRIVER_ID", "u"), "DRIVER_ID")
-        crashes = known.groupBy("CRASH_ID").agg(F.sum("u").alias("total"))
-        passed = links.join(crashes, "CRASH_ID").groupBy("DRIVER_ID").agg(F.sum("total").alias("total"), F.count(F.lit(1)).alias("crashes"))
-        following = (1 - DAMPING + DAMPING * (F.col("total") - F.col("crashes") * F.col("u"))) / F.col("weight")
+    singles = F.col("drivers") - F.col("repeaters")
+    echo = singles / (F.col("drivers") - 1 - DAMPING * (singles - 1))
+    links = often.withColumn("echo", echo).withColumn("gain", 1 + DAMPING * F.col("echo"))
+    meets = F.col("repeaters") > 1
+    now = (links.groupBy("DRIVER_ID", "weight")
+           .agg((1 - DAMPING + DAMPING * (1 - DAMPING) * F.sum("echo")).alias("given"), (F.col("weight") - DAMPING * DAMPING * F.sum("echo")).alias("own"),
+                F.sum(F.when(meets, F.col("gain")).otherwise(0.0)).alias("gains")).checkpoint())
+    alone = now.where(F.col("gains") == 0).select("DRIVER_ID", (F.col("given") / F.col("own")).alias("u"))
+    now = now.where(F.col("gains") > 0).select("DRIVER_ID", "given", "own", "gains", (1 / F.col("weight")).alias("u"), F.lit(0.0).alias("before"))
+    links = links.where(meets).select("CRASH_ID", "DRIVER_ID", "gain").checkpoint()
+    omega, error = 1.0, 1.0
+    while error > TOLERANCE:
+        crashes = (links.join(now.select("DRIVER_ID", "u"), "DRIVER_ID")
+                   .groupBy("CRASH_ID").agg(F.sum(F.col("gain") * F.col("u")).alias("total")))
+        passed = links.select("CRASH_ID", "DRIVER_ID").join(crashes, "CRASH_ID").groupBy("DRIVER_ID").agg(F.sum("total").alias("total"))
+        following = (F.col("given") + DAMPING * (F.col("total") - F.col("gains") * F.col("u"))) / F.col("own")
         now = now.join(passed, "DRIVER_ID").select(
-            "DRIVER_ID", "weight", (omega * (following - F.col("before")) + F.col("before")).alias("u"), F.col("u").alias("before")).checkpoint()
-        omega = 1 / (1 - DAMPING**2 / 2) if step == 1 else 1 / (1 - DAMPING**2 * omega / 4)
-    return now.select("DRIVER_ID", (F.col("u") * F.col("weight")).alias("score"))
+            "DRIVER_ID", "given", "own", "gains", (omega * (following - F.col("before")) + F.col("before")).alias("u"), F.col("u").alias("before"),
+            (F.abs(following - F.col("u")) * F.col("own") / F.col("given")).alias("error")).checkpoint()
+        error = now.agg(F.max("error")).first()[0] or 0.0
+        omega = 1 / (1 - DAMPING**2 / 2) if omega == 1 else 1 / (1 - DAMPING**2 * omega / 4)
+    return alone.union(now.select("DRIVER_ID", F.col("before").alias("u")))

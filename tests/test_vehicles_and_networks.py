@@ -81,6 +81,14 @@ def test_network_scores_solve_the_equations(spark):
         assert math.isclose(r.score, scores[names.index(r.DRIVER_ID)], rel_tol=0.002)
 
 
+def test_a_driver_among_drivers_of_one_crash_is_solved_exactly(spark):
+    rows = [(1, 10), (1, 11), (2, 10), (2, 12)]
+    got = {r.DRIVER_ID: r.score for r in networks.driver_crash_network(spark.createDataFrame(rows, "CRASH_ID bigint, DRIVER_ID bigint")).collect()}
+    middle = 0.405 / 0.555
+    want = {10: 2 * middle, 11: 0.15 + 0.85 * middle, 12: 0.15 + 0.85 * middle}
+    assert got.keys() == want.keys() and all(math.isclose(got[d], want[d], rel_tol=1e-12) for d in want)
+
+
 def test_protection_minimises_the_matched_likelihood(spark):
     pick = random.Random(8)
     rows, vehicles_seen = [], []
