@@ -27,8 +27,13 @@ def _placed(crashes: DataFrame) -> DataFrame:
     return crashes.where(F.col("X_M").isNotNull() & F.col("Y_M").isNotNull() & ((F.col("X_M") != 0) | (F.col("Y_M") != 0)))
 
 
-def _cell(column: str, side: float) -> Column:
-    return F.floor(F.col(column) / F.lit(float(side)))
+def _cell(column: str | Column, side: float) -> Column:
+    return F.floor((F.col(column) if isinstance(column, str) else column) / F.lit(float(side)))
+
+
+def _reached(column: str, within_m: float) -> Column:
+    """Both cells, ``2 * within_m`` wide, in which values within ``within_m`` can lie: one row each."""
+    return F.explode(F.sequence(_cell(F.col(column) - within_m, 2 * within_m), _cell(F.col(column) + within_m, 2 * within_m)))
 
 
 def _square(a: str, b: str) -> Column:
@@ -63,7 +68,8 @@ def crash_hotspots(crashes: DataFrame, radius_m: float = 50, min_crashes: int =
     A crash is dense when ``min_crashes`` crashes, itself included, lie within
     ``radius_m``.  Any two points of a cell are that near, so a cell with enough
     crashes is dense as a whole, the dense points of a cell are always connected,
-    and only links between neighbouring cells remain to be followed.
+    and only links between neighbouring cells remain to be followed.  The points
+    of other cells are compared with their surroundings in four wider cells.
     """
     ensure_checkpoint_dir(crashes.sparkSession)
     side = radius_m / math.sqrt(2)
@@ -75,9 +81,11 @@ def crash_hotspots(crashes: DataFrame, radius_m: float = 50, min_crashes: int =
               .withColumn("_in_cell", F.sum("_crashes").over(in_cell)).checkpoint())
     reach = [(x, y) for x in range(-2, 3) for y in range(-2, 3) if abs(x) + abs(y) < 4]
 
-    others = points.select(*CELL, F.col("X_M").alias("_x"), F.col("Y_M").alias("_y"), F.col("_crashes").alias("_n"))
+    others = points.select(_cell("X_M", 2 * radius_m).alias("_cx"), _cell("Y_M", 2 * radius_m).alias("_cy"),
+                           F.col("X_M").alias("_x"), F.col("Y_M").alias("_y"), F.col("_crashes").alias("_n"))
     own = ["X_M", "Y_M", "_id", "_crashes", "_fatal"]
-    thin = (_shifted(points.where(F.col("_in_cell") < min_crashes).select(*own, *CELL), reach).join(others, CELL)
+    thin = (points.where(F.col("_in_cell") < min_crashes).select(*own)
+            .withColumn("_cx", _reached("X_M", radius_m)).withColumn("_cy", _reached("Y_M", radius_m)).join(others, CELL)
             .where(_square("X_M", "_x") + _square("Y_M", "_y") <= radius_m * radius_m)
             .groupBy(*own).agg(F.sum("_n").alias("_near")).where(F.col("_near") >= min_crashes)
             .select(*own, _cell("X_M", side).alias("_cx"), _cell("Y_M", side).alias("_cy")))
@@ -127,21 +135,16 @@ def secondary_crashes(crashes: DataFrame, within_m: float = 1500, within_minutes
     before = (Window.partitionBy(_cell("X_M", small), _cell("Y_M", small), _cell("_t", limit))
               .orderBy("_t").rangeBetween(Window.unboundedPreceding, -1))
     length = F.expr(f"shiftleft({MINUTE_US}L, _level)")
-    wide = 2 * within_m
-
-    def cells(column: str) -> Column:
-        return F.explode(F.sequence(F.floor((F.col(column) - within_m) / wide), F.floor((F.col(column) + within_m) / wide)))
-
     later = (timed.withColumn("_back", F.coalesce(F.col("_t") - F.max("_t").over(before), F.lit(limit)))
              .withColumn("_level", F.greatest(F.ceil(F.log2(F.col("_back") / MINUTE_US)), F.lit(0)).cast("int"))
              .withColumn("_slot", F.explode(F.sequence(F.floor((F.col("_t") - F.col("_back")) / length),
                                                        F.floor((F.col("_t") - 1) / length))))
-             .withColumn("_cx", cells("X_M")).withColumn("_cy", cells("Y_M")))
+             .withColumn("_cx", _reached("X_M", within_m)).withColumn("_cy", _reached("Y_M", within_m)))
     levels = F.sequence(F.lit(0), F.lit(math.ceil(math.log2(within_minutes))))
     earlier = (timed.groupBy(F.col("X_M").alias("_x"), F.col("Y_M").alias("_y"), F.col("_t").alias("_then"))
                .agg(F.min("CRASH_ID").alias("_first"))
                .withColumn("_level", F.explode(levels)).withColumn("_slot", F.floor(F.col("_then") / length))
-               .withColumns({"_cx": _cell("_x", wide), "_cy": _cell("_y", wide)}))
+               .withColumns({"_cx": _cell("_x", 2 * within_m), "_cy": _cell("_y", 2 * within_m)}))
     distance = _square("X_M", "_x") + _square("Y_M", "_y")
     found = (later.join(earlier, ["_level", "_slot", *CELL])
              .where((F.col("_then") < F.col("_t")) & (F.col("_then") >= F.col("_t") - F.col("_back"))

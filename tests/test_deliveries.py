@@ -79,3 +79,10 @@ def test_missing_input_stops_the_report(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="units"):
         batch.report_from_settings(spark, str(tmp_path / "report.json"), str(tmp_path / "work"))
     assert not (tmp_path / "out").exists() and not (tmp_path / "work").exists()
+
+
+def test_places_are_compared_in_two_wide_cells_each_way(spark):
+    """Whatever lies within 50 metres is in one of them."""
+    near = spark.range(-120, 121).withColumn("cell", places._reached("id", 50)).groupBy("id").agg(F.sort_array(F.collect_list("cell")).alias("cells"))
+    for r in near.collect():
+        assert r.cells == [(r.id - 50) // 100, (r.id + 50) // 100] and len(set(r.cells)) == 2
