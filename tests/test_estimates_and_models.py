@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from crashframe.functions import is_valid_vin
+from crashframe.operators import graph
 from crashframe.operators.graph import connected_components
 from crashframe.plans import aggregates, clusters, estimates, risk_model, versions
 from crashframe.sources.tables import load_crash_tables
@@ -76,6 +77,15 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert got == _union_find(chain + star)
 
 
+def test_each_round_leaves_a_smaller_graph(spark):
+    chain = spark.range(20_000).select((F.col("id") + 1).alias("u"), F.col("id").alias("v"))
+    sizes, edges = [20_000], graph._contracted(chain, graph._merges(chain)).localCheckpoint()
+    for _ in range(3):
+        edges = graph._contracted(edges, graph._merges(edges)).localCheckpoint()
+        sizes.append(edges.count())
+    assert sizes[-1] < sizes[0] / 2
+
+
 def test_vehicle_clusters_match_union_find(spark, sf0001):
     t = load_crash_tables(spark, sf0001)
     links = t.raw("units").where(is_valid_vin("VIN")).select("VIN", "CRASH_ID").distinct().toPandas()
