@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from crashframe.operators import keyed
 from crashframe.plans.batch import check_outputs, default_outputs, run_crash_report
 from crashframe.schema import COLUMN_TYPES
 from crashframe.sources.csv import read_crash_csv
@@ -218,3 +219,13 @@ def test_columns_with_dots_and_vins_with_line_breaks(spark):
     df = spark.createDataFrame([("1HGCM82633A004352\n", 1), ("1HGCM82633A004352", 2)], "VIN string, `A.B` int")
     assert bind_by_name(df, "units").columns == ["VIN", "A.B"]
     assert [r[0] for r in df.select(is_valid_vin("VIN")).collect()] == [False, True]
+
+
+def test_only_rows_that_may_be_repeated_are_compared_in_full(spark, capsys):
+    wide = spark.range(1000).selectExpr("id", "nullif(id % 3, 0) a", "nullif(id % 2, 0) b")
+    twice = wide.union(wide.where("id < 10")).union(spark.sql("SELECT 1L, NULL, 1L"))
+    got = keyed.distinct_of_few_repeats(twice)
+    assert same_bag(got, twice.distinct())
+    got.explain()
+    once = capsys.readouterr().out.partition("LeftAnti")[2].partition("HashAggregate")[0]
+    assert once and "Exchange hashpartitioning" not in once
